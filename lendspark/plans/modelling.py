@@ -25,8 +25,8 @@ from ..operators import decisions, features, metrics
 from ..session import checkpoint_root
 from ..sources.tables import LendingTables
 
-TREE_CANDIDATES = 2
-LOGISTIC_CANDIDATES = 4
+TREE_CANDIDATES = 1
+LOGISTIC_CANDIDATES = 2
 SEED = 42
 
 
