@@ -129,8 +129,10 @@ def fit_classifier(family: str, params: dict, matrix: DataFrame, seed: int = 42)
     return make_classifier(family, params, weight_sum, seed).fit(df)
 
 
-_EVALUATOR = BinaryClassificationEvaluator(labelCol=prep.LABEL, rawPredictionCol="rawPrediction",
-                                           metricName="areaUnderROC", numBins=0)
+def _auc_evaluator() -> BinaryClassificationEvaluator:
+    """Exact AUC (no score binning) of a scored frame."""
+    return BinaryClassificationEvaluator(labelCol=prep.LABEL, rawPredictionCol="rawPrediction",
+                                         metricName="areaUnderROC", numBins=0)
 
 
 def random_search_cv(family: str, matrix: DataFrame, folds: DataFrame, n_candidates: int | None = None,
@@ -149,8 +151,9 @@ def random_search_cv(family: str, matrix: DataFrame, folds: DataFrame, n_candida
     def score_fold(job):
         i, params, f = job
         model = fit_classifier(family, params, data.where(F.col("fold") != f), seed)
-        return (i, _EVALUATOR.evaluate(model.transform(data.where(F.col("fold") == f))),
-                _EVALUATOR.evaluate(model.transform(data.where(F.col("fold") != f))))
+        evaluator = _auc_evaluator()
+        return (i, evaluator.evaluate(model.transform(data.where(F.col("fold") == f))),
+                evaluator.evaluate(model.transform(data.where(F.col("fold") != f))))
     jobs = [(i, params, f) for i, params in enumerate(cands) for f in range(k)]
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
