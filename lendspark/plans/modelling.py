@@ -134,19 +134,33 @@ def approx_feature_quantiles(spark: SparkSession, base_dir: str, relative_error:
                           F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
-def _fit_preprocessing(spark: SparkSession, base_dir: str, scaled: bool):
-    split = prep.stratified_split(model_frame(spark, base_dir), seed=SEED)
+def split_model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model frame with its ``split`` column, checkpointed once to shared storage.
+
+    Every fit below scans it several times; the checkpoint cuts the lineage
+    back to the raw-table joins so those run once, and it survives the loss
+    of executors.
+    """
+    return prep.stratified_split(model_frame(spark, base_dir), seed=SEED).checkpoint(eager=True)
+
+
+def _fit_preprocessing(spark: SparkSession, base_dir: str, split: DataFrame | None = None):
+    """(split frame, unscaled pipeline, scaled pipeline), all fitted on the training rows."""
+    from pyspark.ml import PipelineModel
+    split = split if split is not None else split_model_frame(spark, base_dir)
     train = split.where(F.col("split") == "train").drop("split")
-    pipeline = prep.preprocessing_pipeline(train, scaled=scaled, passthrough=(*prep.ID_COLUMNS, prep.LABEL, "split"),
-                                           assemble=False)
-    return split, pipeline.fit(train)
+    passthrough = (*prep.ID_COLUMNS, prep.LABEL, "split")
+    unscaled = prep.preprocessing_pipeline(train, scaled=False, passthrough=passthrough, assemble=False).fit(train)
+    aligned = unscaled.transform(train)
+    scalers = [prep.StandardScalerPop(inputCols=prep.STANDARD_SCALED).fit(aligned)]
+    scalers.append(prep.RobustScalerIQR(inputCols=prep.ROBUST_SCALED).fit(scalers[0].transform(aligned)))
+    return split, unscaled, PipelineModel(stages=[*unscaled.stages, *scalers])
 
 
 def preprocess_training_matrix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unscaled and scaled model matrices (train and test rows, fitted on train)."""
     target = out_dir or f"{checkpoint_root(spark).rstrip('/')}/lendspark/matrix"
-    split, unscaled = _fit_preprocessing(spark, base_dir, scaled=False)
-    _, scaled = _fit_preprocessing(spark, base_dir, scaled=True)
+    split, unscaled, scaled = _fit_preprocessing(spark, base_dir)
     unscaled.transform(split).write.mode("overwrite").parquet(f"{target}/unscaled")
     scaled.transform(split).write.mode("overwrite").parquet(f"{target}/scaled")
     scaled.write().overwrite().save(f"{target}/pipeline")
@@ -168,13 +182,13 @@ def _report_frame(spark: SparkSession, fitted, split: DataFrame) -> DataFrame:
 
 
 def preprocess_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    split, fitted = _fit_preprocessing(spark, base_dir, scaled=True)
+    split, _, fitted = _fit_preprocessing(spark, base_dir)
     return _report_frame(spark, fitted, split)
 
 
 def align_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """All loans (labelled or not) conformed to the fitted training column list and order."""
-    _, fitted = _fit_preprocessing(spark, base_dir, scaled=False)
+    _, fitted, _ = _fit_preprocessing(spark, base_dir)
     every_loan = model_frame(spark, base_dir, labelled_only=False)
     return fitted.transform(every_loan)
 
@@ -190,14 +204,11 @@ def _budget(family: str, candidates: int | None) -> int:
 def train_and_register(spark: SparkSession, base_dir: str, family: str, candidates: int | None = None,
                        parallelism: int = 8):
     """Search, refit, evaluate on the test split, then save and register the model."""
-    frame = model_frame(spark, base_dir)
-    train, test, folds = tr.split_frames(frame, seed=SEED)
-    train, folds = train.persist(), folds.persist()
-    try:
-        trained = tr.train_family(family, train, folds, _budget(family, candidates), SEED, parallelism)
-    finally:
-        train.unpersist()
-        folds.unpersist()
+    split = split_model_frame(spark, base_dir)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
+    trained = tr.train_family(family, train, folds, _budget(family, candidates), SEED, parallelism)
     scored = tr.score_frame(trained.model, test)
     evaluation = tr.evaluate(scored, family).withColumn("cv_auc", F.lit(trained.cv_auc)).first().asDict()
     sweep, summary = decisions.threshold_report(metrics.labelled_scores(scored))
@@ -245,8 +256,9 @@ def train_gbt_early_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 def random_search_cv(spark: SparkSession, base_dir: str, family: str = "logistic",
                      candidates: int | None = None) -> DataFrame:
     """Candidates of a family's search with mean validation and training AUC and their rank."""
-    frame = model_frame(spark, base_dir)
-    train, _, folds = tr.split_frames(frame, seed=SEED)
+    split = split_model_frame(spark, base_dir)
+    train = split.where(F.col("split") == "train").drop("split")
+    folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
     trained = tr.train_family(family, train, folds, _budget(family, candidates), SEED)
     return tr.candidates_frame(spark, trained)
 
