@@ -29,7 +29,8 @@ z AS (
                       WHEN y IS NULL THEN NULL WHEN y < 1 THEN 0.5 ELSE 0.0 END
          + 0.35 * CASE WHEN lt IS NULL THEN NULL WHEN lt = 'Personal' THEN 0.5 WHEN lt = 'Credit Card' THEN 0.4
                        WHEN lt = 'Business' THEN 0.3 WHEN lt = 'Home' THEN -0.3 ELSE 0.0 END
-         + 0.45 * least(greatest(0.12 * o30 + 0.25 * o90, 0), 1.5)
+         + 0.45 * CASE WHEN o30 IS NULL OR o90 IS NULL THEN NULL
+                       ELSE least(greatest(0.12 * o30 + 0.25 * o90, 0), 1.5) END
          - 0.15 * (a - 35) / 12 AS logit
   FROM x),
 p AS (SELECT is_default::INTEGER AS label, 1 / (1 + exp(-logit)) AS p FROM z

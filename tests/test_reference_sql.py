@@ -66,8 +66,10 @@ def _rounding_tie(a: float, b: float) -> bool:
     return False
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, book, name):
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    book = os.path.join(data_dir, folder)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(book, t + '.parquet')}')")
