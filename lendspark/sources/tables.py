@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
 
@@ -38,7 +39,11 @@ def conform_to_schema(df: DataFrame, name: str) -> DataFrame:
         if field.name in present:
             current = df.schema[field.name].dataType
             c = F.col(field.name)
-            cols.append(c if current == field.dataType else c.try_cast(field.dataType).alias(field.name))
+            c = c if current == field.dataType else c.try_cast(field.dataType)
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                # NaN compares above every number in Spark; a missing value is NULL.
+                c = F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c)
+            cols.append(c.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
