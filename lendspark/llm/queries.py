@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact, mixing, shards, simhash, toxicity
+from . import contamination, exact, mixing, pages, shards, simhash, toxicity
 
 N_SHARDS = 40
 #: Wanted shares of tokens by kind of document.
@@ -31,6 +31,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_texts(table(spark, folder, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of 4-word shingles, and groups linked at 4 differing bits or fewer."""
     found = simhash.near_groups(table(spark, folder, "documents"), shingle=4, radius=4)
