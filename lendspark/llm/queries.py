@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact, mixing, pages, shards, simhash, toxicity
+from . import contamination, exact, mixing, pages, perplexity, shards, simhash, toxicity
 
 N_SHARDS = 40
 #: Wanted shares of tokens by kind of document.
@@ -37,6 +37,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def language_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted documents, and whether it stays."""
+    trusted = table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
+    return perplexity.judged(table(spark, folder, "documents"), trusted).withColumnRenamed("id", "doc_id")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of 4-word shingles, and groups linked at 4 differing bits or fewer."""
     found = simhash.near_groups(table(spark, folder, "documents"), shingle=4, radius=4)
