@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact, mixing, pages, perplexity, shards, simhash, toxicity
+from . import contamination, exact, mixing, pages, perplexity, repeats, shards, simhash, toxicity
 
 N_SHARDS = 40
 #: Wanted shares of tokens by kind of document.
@@ -43,6 +43,11 @@ def language_quality(spark: SparkSession, folder: str) -> DataFrame:
     return perplexity.judged(table(spark, folder, "documents"), trusted).withColumnRenamed("id", "doc_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that an earlier one has."""
+    return repeats.without_repeats(table(spark, folder, "documents"), length=50).withColumnRenamed("id", "doc_id")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of 4-word shingles, and groups linked at 4 differing bits or fewer."""
     found = simhash.near_groups(table(spark, folder, "documents"), shingle=4, radius=4)
