@@ -178,5 +178,5 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold: f
 def without_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that contain no item; rows with a null id are searched and judged together."""
     id_col = options.get("id_col", "doc_id")
-    found = find_items(docs, items, **options).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(id_col).cast("long").eqNullSafe(F.col("_found")), "left_anti")
+    found = find_items(docs, items, **options).select("doc_id").distinct()
+    return docs.join(found, docs[id_col].cast("long").eqNullSafe(found["doc_id"]), "left_anti")

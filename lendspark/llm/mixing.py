@@ -117,21 +117,25 @@ def form_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], an
     return saved(cells.select("form", "chances", _rate(gaps, 1 / (1 + RIDGE)).alias("rate")), "rates")
 
 
-def with_copies(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Every row of ``docs`` with ``_mix``: its tokens, chances and rate, and how many copies the mixture takes.
+def _taken(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(doc, mix): every row of ``docs`` and what the mixture does with it."""
+    draw = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), text_tokens(text_col).alias("tokens"),
+                       text_form(text_col, lang_col).alias("form"))
+    return rows.join(rates, "form").select("doc", F.struct("tokens", "chances", "rate", copies.cast("int").alias("copies")).alias("mix"))
+
+
+def with_copies(docs: DataFrame, rates: DataFrame, mix_col: str = "mix", **columns) -> DataFrame:
+    """Every row of ``docs`` with its tokens, chances and rate, and how many copies the mixture takes.
 
     The rate is rounded up or down by a hash of the id, so that it is met on
     average and the same way on every run.  Null texts and languages count as empty.
     """
-    draw = F.pmod(F.xxhash64(F.lit("copies"), F.col(id_col)), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")
-    renamed = rates.select(F.col("form").alias("_form"), F.col("chances").alias("_chances"), F.col("rate").alias("_rate"))
-    return docs.withColumn("_own_form", text_form(text_col, lang_col)).join(renamed, F.col("_own_form") == F.col("_form")).select(
-        *docs.columns, F.struct(text_tokens(text_col).alias("tokens"), F.col("_chances").alias("chances"),
-                                F.col("_rate").alias("rate"), copies.cast("int").alias("copies")).alias("_mix"))
+    return _taken(docs, rates, **columns).select("doc.*", F.col("mix").alias(mix_col))
 
 
 def mixed(docs: DataFrame, rates: DataFrame, **columns) -> DataFrame:
     """The mixture: rows of ``docs``, left out or repeated as their copies say."""
-    taken = with_copies(docs, rates, **columns)
-    return taken.where("_mix.copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, _mix.copies)"))).drop("_copy", "_mix")
+    taken = _taken(docs, rates, **columns).where("mix.copies > 0")
+    return taken.select("doc", F.explode(F.expr("sequence(1, mix.copies)"))).select("doc.*")

@@ -72,9 +72,9 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mixture takes each document, with its chances for each domain."""
     docs = table(spark, folder, "documents")
     rates = mixing.form_rates(docs, domain_labels(table(spark, folder, "labels")), MIXTURE, anchor="good")
-    chances = [F.col("_mix.chances")[i].alias(f"{domain}_chance") for i, domain in enumerate(MIXTURE)]
+    chances = [F.col("mix.chances")[i].alias(f"{domain}_chance") for i, domain in enumerate(MIXTURE)]
     return mixing.with_copies(docs.select("doc_id", "text", "lang"), rates).select(
-        "doc_id", "_mix.tokens", *chances, "_mix.rate", "_mix.copies")
+        "doc_id", "mix.tokens", *chances, "mix.rate", "mix.copies")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _lines(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
 
 
 def replies(messages: DataFrame) -> DataFrame:

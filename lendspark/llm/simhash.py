@@ -212,5 +212,5 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col
     Rows that repeat this id all stay; rows with a null id stay where no near copy has an id.
     """
     groups = near_groups(docs, shingle, radius, id_col, text_col)
-    staying = groups.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("_staying")).distinct()
-    return docs.join(staying, F.col(id_col).cast("long").eqNullSafe(F.col("_staying")), "left_semi")
+    staying = groups.where(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
+    return docs.join(staying, docs[id_col].cast("long").eqNullSafe(staying["id"]), "left_semi")

@@ -81,7 +81,7 @@ def fit(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, importance:
     w = np.zeros(len(chosen))
     ahead, momentum = w.copy(), 1.0
     score = lambda v: np.bincount(rows, weights=v[columns], minlength=n)
-    pull = lambda v: np.bincount(columns, weights=v[rows], minlength=len(chosen))
+    pull = lambda v: np.bincount(columns, weights=v[rows], minlength=len(chosen)).astype(float)
     direction = np.ones(len(chosen))
     for _ in range(20):  # the largest curvature, by power iteration
         direction = pull(importance * score(direction))
