@@ -165,7 +165,8 @@ class MissingIndicator(_StateEstimator):
 
 class MedianImputerModel(_StateModel):
     def _projection(self, df, state):
-        return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
+        # The median of integers can lie between two of them.
+        return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(v)))
                                for c, v in state["fill"].items() if v is not None})
 
 

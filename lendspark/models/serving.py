@@ -1,10 +1,10 @@
 """Scoring applications: serving features, probabilities, bands and reason codes.
 
-A scoring request carries fifteen fields.  ``serving_features`` turns a
-validated request into the model-frame columns with the serving formulas
-(which differ from the training formulas; bureau and exposure fields the
-request lacks are filled from what it has).  ``score_requests_frame`` then
-applies a saved pipeline, bands the probability against the model's tuned
+A scoring request carries fifteen fields.  ``request_model_frame`` turns a
+validated request into a row of the model frame with the formulas that the
+models were trained on.  (``serving_features`` has the older serving formulas,
+which fill what a request lacks from what it has; saved models don't know
+their bands.)  ``score_requests_frame`` applies a saved pipeline, bands the probability against the model's tuned
 threshold, explains the linear model's log-odds per feature and adds the
 installment amount - all row-local, so batch and stream share the same plan
 with no shuffle.
@@ -19,13 +19,79 @@ from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..functions.numeric import emi as emi_expr
+from ..functions.numeric import ln_at_least_one
+from ..functions.text import canonical
 from ..operators.decisions import _band_struct
 from ..operators.explain import display_name
+from ..operators.features import TRAINING_FEATURES
+from ..sources.schemas import (EDUCATION_LEVELS, EMPLOYMENT_TYPES, GENDERS, LOAN_TYPES, MARITAL_STATUSES,
+                               REQUEST_EDUCATION_LEVELS)
 from . import preprocessing as prep
 
 SECURED = ["Home", "Auto", "Gold"]
 
 
+#: Education levels of scoring requests that the loan book names differently.
+EDUCATION_IN_BOOK = {"Below Secondary": "Other", "Secondary": "High School", "Higher Secondary": "High School"}
+
+
+def request_model_frame(valid: DataFrame) -> DataFrame:
+    """Validated requests as rows of the model frame, by the formulas of the training table.
+
+    A request with the facts of a loan gets that loan's features.  What a request
+    doesn't say (bureau counts, enquiries, verification, other loans' amounts) is
+    null, and the fitted preprocessing fills it as it does for loans.
+    """
+    col, unknown = F.col, lambda kind: F.lit(None).cast(kind)
+    income, amount, term, rate = (col(c).cast("double") for c in ("annual_income", "loan_amount", "loan_term_months", "interest_rate"))
+    age, used = col("age"), col("credit_utilization") / 100.0
+    emi = emi_expr(amount, rate, col("loan_term_months"))
+    interest = emi * term - amount
+    education = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in EDUCATION_IN_BOOK.items() for x in pair]), col("education")), col("education"))
+    made = {
+        "age_group": bands.band(age, bands.AGE_GROUP, bands.AGE_GROUP_DEFAULT), "education": canonical(education, EDUCATION_LEVELS),
+        "gender": canonical("gender", GENDERS), "marital_status": canonical("marital_status", MARITAL_STATUSES),
+        "employment_type": canonical("employment_type", EMPLOYMENT_TYPES), "loan_type": canonical("loan_type", LOAN_TYPES),
+        "annual_income": income, "log_annual_income": ln_at_least_one(income),
+        "employment_stability_ratio": F.when(age > 0, col("employment_years").cast("double") / age).otherwise(F.lit(0.0)),
+        "income_per_dependent": F.when(col("dependents") > 0, income / col("dependents")).otherwise(income),
+        "credit_score_tier": bands.band("credit_score", bands.CREDIT_SCORE_TIER, bands.CREDIT_SCORE_TIER_DEFAULT),
+        "credit_utilization": F.least(used, F.lit(1.0)),
+        "utilization_bucket": bands.band(used, bands.UTILIZATION_BUCKET, bands.UTILIZATION_BUCKET_DEFAULT),
+        "loan_amount": amount, "log_loan_amount": ln_at_least_one(amount),
+        "term_bucket": bands.band("loan_term_months", bands.TERM_BUCKET, bands.TERM_BUCKET_DEFAULT),
+        "interest_rate": rate, "rate_tier": bands.band(rate, bands.RATE_TIER, bands.RATE_TIER_DEFAULT), "emi_amount": emi,
+        "is_secured": canonical("loan_type", LOAN_TYPES).isin(SECURED), "dti_ratio": F.when(income > 0, emi / (income / 12.0)),
+        "emi_to_income_ratio": F.when(income > 0, emi / (income / 12.0)), "loan_to_income_ratio": F.when(income > 0, amount / income),
+        "interest_to_principal_ratio": F.when(amount > 0, interest / amount).otherwise(F.lit(0.0)),
+        "total_loans": (col("existing_loans") + 1).cast("bigint"),
+    }
+    given = ("age", "dependents", "credit_score", "loan_term_months")
+    return valid.select(
+        col("application_id").alias("loan_id"), unknown("bigint").alias("credit_id"), unknown("int").alias(prep.LABEL),
+        *[(made[c] if c in made else col(c) if c in given else unknown("double")).alias(c) for c in TRAINING_FEATURES])
+
+
+def encoded_serving_features(valid: DataFrame) -> DataFrame:
+    """The 66 numeric model columns of validated requests: serving formulas, bands as zero-based codes
+    (an unknown education counts as Bachelor), one-hot categories, and missing flags, which are 0 since defaults are filled."""
+    orders = {"education": REQUEST_EDUCATION_LEVELS} | {
+        name: [label for _, _, label in rules] + [last] for name, rules, last in (
+            ("age_group", bands.SERVING_AGE_GROUP, bands.SERVING_AGE_GROUP_DEFAULT),
+            ("credit_score_tier", bands.SERVING_CREDIT_SCORE_TIER, bands.SERVING_CREDIT_SCORE_TIER_DEFAULT),
+            ("utilization_bucket", bands.SERVING_UTILIZATION_BUCKET, bands.SERVING_UTILIZATION_BUCKET_DEFAULT),
+            ("term_bucket", bands.SERVING_TERM_BUCKET, bands.SERVING_TERM_BUCKET_DEFAULT),
+            ("rate_tier", bands.SERVING_RATE_TIER, bands.SERVING_RATE_TIER_DEFAULT))}
+    levels = {"gender": GENDERS, "marital_status": MARITAL_STATUSES, "employment_type": EMPLOYMENT_TYPES, "loan_type": LOAN_TYPES}
+    code = lambda c: F.nullif(F.array_position(F.array(*[F.lit(x) for x in orders[c]]), F.col(c)), F.lit(0)) - 1
+    flags = ("education", "employment_stability_ratio", "credit_score", "enquiries_last_6m", "enquiry_velocity", "interest_rate")
+    return serving_features(valid).select(
+        F.col("loan_id").alias("application_id"),
+        *[(F.coalesce(code(c), F.lit(3)) if c == "education" else code(c) if c in orders else F.col(c)).cast("double").alias(c) for c in TRAINING_FEATURES if c not in levels],
+        *[F.lit(0.0).alias(f"{c}_is_missing") for c in flags],
+        *[F.coalesce(F.col(c) == level, F.lit(False)).cast("int").cast("double").alias(f"{c}_{level}") for c in levels for level in sorted(levels[c])])
+
+
 def serving_features(valid: DataFrame) -> DataFrame:
     """Model-frame columns of validated requests, with the serving formulas."""
     age = F.col("age")
@@ -104,8 +170,7 @@ def _linear_reason_codes(model: PipelineModel, n: int) -> Column:
 def score_requests_frame(valid: DataFrame, model: PipelineModel, threshold: float = 0.5,
                          version: str | None = None, model_name: str | None = None, n_reasons: int = 5) -> DataFrame:
     """Score validated requests: probability, band relative to ``threshold``, reasons and installment."""
-    features = serving_features(valid)
-    scored = model.transform(features)
+    scored = model.transform(request_model_frame(valid))
     p = vector_to_array(F.col("probability"))[1]
     t = F.lit(float(threshold))
     band = _band_struct(p, 0.4 * t, t)

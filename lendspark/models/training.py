@@ -226,6 +226,34 @@ def train_family(family: str, train: DataFrame, folds: DataFrame, n_candidates:
                          prep.matrix_columns(pre))
 
 
+def train_on_frame(frame: DataFrame, family: str, candidates: int | None, seed: int = 42,
+                   parallelism: int = 8) -> tuple[TrainedFamily, DataFrame, dict]:
+    """Split a stored model frame, search and refit on its training rows, and score and judge the test rows."""
+    train, test, folds = split_frames(frame, seed)
+    trained = train_family(family, train, folds, candidates, seed, parallelism)
+    scored = score_frame(trained.model, test).persist()
+    return trained, scored, evaluate(scored, family).first().asDict()
+
+
+#: What a registered version means where its parameters are silent.
+UNSAID = {"C": "1.0", "penalty": "l2", "n_estimators": "100", "max_depth": "5", "learning_rate": "0.1", "subsample": "1.0",
+          "colsample_bytree": "1.0", "gamma": "0.0", "scale_pos_weight": "1.0", "num_leaves": "31", "min_child_samples": "20",
+          "max_features": "1.0", "min_samples_leaf": "1"}
+WHOLE_NUMBERS = {"n_estimators", "max_depth", "num_leaves", "min_child_samples", "min_samples_leaf"}
+WORDS = {"penalty", "max_features"}
+
+
+def fit_version(family: str, params: dict[str, str], train: DataFrame, seed: int = 42) -> PipelineModel:
+    """One fit, without a search, of preprocessing and classifier with recorded parameters."""
+    typed = {k: v if k in WORDS else int(v) if k in WHOLE_NUMBERS else float(v) for k, v in (UNSAID | dict(params or {})).items() if k in UNSAID}
+    pre = prep.preprocessing_pipeline(train, scaled=FAMILIES[family].scaled).fit(train)
+    matrix = sized_for_fitting(pre.transform(train).select("loan_id", prep.LABEL, prep.FEATURES_VECTOR))
+    try:
+        return PipelineModel(stages=[*pre.stages, fit_classifier(family, typed, matrix, seed)])
+    finally:
+        matrix.unpersist()
+
+
 def score_frame(model: PipelineModel, frame: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Default probability and hard label (``probability >= threshold``) per loan."""
     scored = model.transform(frame)
@@ -249,15 +277,15 @@ def evaluate(scored: DataFrame, model_name: str) -> DataFrame:
                     F.col("f1").alias("f1_score")))
 
 
-def feature_importances(trained: TrainedFamily) -> list[tuple[str, float]]:
+def model_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Absolute coefficients (linear) or tree importances, per matrix column."""
-    clf = trained.model.stages[-1]
-    names = trained.feature_names
-    if hasattr(clf, "coefficients"):
-        values = [abs(float(v)) for v in clf.coefficients.toArray()]
-    else:
-        values = [float(v) for v in clf.featureImportances.toArray()]
-    return list(zip(names, values))
+    clf = model.stages[-1]
+    values = [abs(v) for v in clf.coefficients.toArray()] if hasattr(clf, "coefficients") else clf.featureImportances.toArray()
+    return [(name, float(v)) for name, v in zip(prep.matrix_columns(model), values)]
+
+
+def feature_importances(trained: TrainedFamily) -> list[tuple[str, float]]:
+    return model_importances(trained.model)
 
 
 def importance_frame(spark: SparkSession, trained: list[TrainedFamily]) -> DataFrame:

@@ -8,9 +8,10 @@ no sort of whole partitions, and the answer does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from ..sources.schemas import BORROWERS, BUREAU_REPORTS
 
 
@@ -31,10 +32,19 @@ def current_borrowers(borrowers: DataFrame) -> DataFrame:
     return latest.select("customer_id", *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def upsert_current_borrowers(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge newly received borrower records into a current-borrower table."""
-    merged = incoming if current is None else current.unionByName(incoming)
-    return current_borrowers(merged)
+def upsert_current_borrowers(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
+    """Merge received borrower records into the stored table of current borrowers and return it.
+
+    Each merge writes a new numbered copy below ``table_dir``, so readers of the
+    last one are not disturbed.  Merging the same records again changes nothing.
+    """
+    number = 0
+    while path_exists(spark, f"{table_dir}/merge-{number + 1}/_SUCCESS"):
+        number += 1
+    if number:
+        incoming = spark.read.parquet(f"{table_dir}/merge-{number}").unionByName(incoming)
+    current_borrowers(incoming).write.mode("overwrite").parquet(f"{table_dir}/merge-{number + 1}")
+    return spark.read.parquet(f"{table_dir}/merge-{number + 1}")
 
 
 def latest_bureau_pull(bureau: DataFrame) -> DataFrame:

@@ -89,11 +89,11 @@ def reason_codes(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame, n: i
     return reason_codes_from_wide(wide, "loan_id", LOGIT_TERMS, n)
 
 
-def importance_explanations(features: DataFrame, key: str, importances: dict[str, float], n: int = 10) -> DataFrame:
-    """Fallback explanation: the ``n`` features with the largest positive model importance, with the
+def importance_explanations(features: DataFrame, key: str, importances: dict[str, float]) -> DataFrame:
+    """Fallback explanation: every feature with positive model importance, most important first, with the
     row's value and the feature's share of total importance, direction ``risk_factor``."""
     positive = sorted(((f, float(v)) for f, v in importances.items() if v and v > 0 and f in features.columns),
-                      key=lambda kv: (-kv[1], kv[0]))[:n]
+                      key=lambda kv: (-kv[1], kv[0]))
     total = sum(v for _, v in positive) or 1.0
     items = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(f).alias("feature"),
                                F.col(f).cast("double").alias("value"),

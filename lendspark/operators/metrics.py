@@ -108,7 +108,8 @@ def auc_gini(scored: DataFrame, group_by: tuple = ()) -> DataFrame:
     """Exact AUC (ties count half) and Gini = 2·AUC − 1."""
     pts = score_points(scored, group_by)
     pairs = F.col("neg").cast("double") * ((F.col("tp") - F.col("pos")).cast("double") + F.col("pos") / 2.0)
-    agg = pts.groupBy(*group_by, "P", "N").agg(F.sum(pairs).alias("_pairs"))
+    agg = pts.groupBy(*group_by).agg(F.sum(pairs).alias("_pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
+                                     F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
                  F.col("_pairs") / (F.col("P").cast("double") * F.col("N").cast("double")))
     out = agg.select(*group_by, F.col("P").cast("bigint").alias("positives"),
@@ -120,8 +121,7 @@ def average_precision(scored: DataFrame, group_by: tuple = ()) -> DataFrame:
     """Σ over distinct scores of Δrecall × precision, NULL without positives."""
     pts = score_points(scored, group_by)
     term = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
-    return pts.groupBy(*group_by, "P").agg(F.sum(F.when(F.col("P") > 0, term)).alias("_ap")).select(
-        *group_by, F.when(F.col("P") > 0, F.col("_ap")).alias("average_precision"))
+    return pts.groupBy(*group_by).agg(F.sum(F.when(F.col("P") > 0, term)).alias("average_precision"))
 
 
 def ks_statistic(scored: DataFrame, group_by: tuple = ()) -> DataFrame:
@@ -136,30 +136,18 @@ def ks_statistic(scored: DataFrame, group_by: tuple = ()) -> DataFrame:
                       F.when(F.col("ks") > 0.40, "Good").otherwise("Moderate").alias("ks_rating"))
 
 
-def approx_auc(scored: DataFrame, max_error: float = 0.005, digits=(3, 5, 8)) -> DataFrame:
-    """AUC estimated from a score histogram, with a guaranteed error below ``max_error``.
+def approx_auc(scored: DataFrame, digits: int = 5) -> DataFrame:
+    """AUC estimated in one pass from a histogram of scores rounded to ``digits`` digits.
 
-    Scores are rounded to ``d`` digits and counted per bin in one pass.  Pairs
-    inside a bin are counted half, so the error is at most
-    Σ pos_b·neg_b / (2·P·N); if that bound exceeds ``max_error`` the next,
-    finer rounding is tried, and finally the exact distinct scores.
+    Pairs of different labels in one bin count half, so the error is at most
+    half their share among all such pairs: below 0.005 unless a hundredth of
+    the pairs have scores within 10**-digits of each other.
     """
-    spark = scored.sparkSession
-    result = None
-    for d in list(digits) + [None]:
-        binned = scored.select("label", (F.round("score", d) if d is not None else F.col("score")).alias("score"))
-        hist = binned.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"),
-                                           F.count_if(F.col("label") != 1).alias("neg"))
-        stats = hist.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                         F.sum(F.col("pos").cast("double") * F.col("neg")).alias("tied")).first()
-        p, n, tied = stats["P"] or 0, stats["N"] or 0, stats["tied"] or 0.0
-        bound = tied / (2.0 * p * n) if p and n else 0.0
-        if bound <= max_error or d is None:
-            estimate = auc_from_histogram(hist)
-            result = spark.createDataFrame([(int(p), int(n))], "positives bigint, negatives bigint").crossJoin(
-                estimate.select("auc_estimate"))
-            break
-    return result
+    binned = scored.select("label", F.round("score", digits).alias("score"))
+    hist = binned.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                       F.count_if(F.col("label") != 1).alias("neg"))
+    totals = hist.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
+    return totals.crossJoin(auc_from_histogram(hist).select("auc_estimate"))
 
 
 def auc_from_histogram(hist: DataFrame) -> DataFrame:

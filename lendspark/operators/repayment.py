@@ -51,7 +51,7 @@ def behaviour_aggregates() -> list:
         F.avg(dpd).alias("_avg_dpd"),
         F.stddev_samp(dpd).alias("_std_dpd"),
         F.max(dpd).alias("max_dpd"),
-        F.avg(paid.cast("double")).alias("_avg_paid"),
+        (F.sum(paid) / F.count(paid)).alias("_avg_paid"),
         F.sum(paid).alias("_total_paid"),
         F.avg(F.when(due > 0, paid.cast("double") / due.cast("double")).otherwise(F.lit(1.0))).alias("_pay_ratio"),
         F.max("payment_date").alias("last_payment_date"),
@@ -75,7 +75,7 @@ def repayment_behaviour(repayments: DataFrame) -> DataFrame:
         "max_dpd",
         F.when(F.col("max_dpd") >= 60, 1).otherwise(0).alias("ever_60_plus_dpd"),
         F.when(F.col("max_dpd") >= 90, 1).otherwise(0).alias("ever_90_plus_dpd"),
-        F.round("_avg_paid", 2).alias("avg_payment_amount"),
+        F.round("_avg_paid", 2).cast("double").alias("avg_payment_amount"),
         F.round(F.col("_total_paid").cast("double"), 2).alias("total_amount_paid"),
         F.round("_pay_ratio", 4).alias("avg_payment_to_due_ratio"),
         "last_payment_date", "first_late_date", "last_late_date",
@@ -84,7 +84,7 @@ def repayment_behaviour(repayments: DataFrame) -> DataFrame:
 
 def recent_repayment_windows(repayments: DataFrame, windows=(3, 6, 12)) -> DataFrame:
     """Mean DPD and late counts over each loan's last 3, 6 and 12 paid installments, and the trend."""
-    paid = by_loan(repayments).where(F.col("payment_date").isNotNull())
+    paid = by_loan(repayments.where(F.col("payment_date").isNotNull()))
     w = Window.partitionBy("loan_id", "customer_id").orderBy(F.desc("installment_number"), F.desc("repayment_id"))
     ranked = paid.withColumn("_rank", F.row_number().over(w))
     rank, dpd = F.col("_rank"), F.col("days_past_due")
@@ -99,7 +99,7 @@ def recent_repayment_windows(repayments: DataFrame, windows=(3, 6, 12)) -> DataF
 
 def longest_late_streak(repayments: DataFrame) -> DataFrame:
     """Longest run of consecutive late installment numbers per loan, and where it starts."""
-    late = by_loan(repayments).where(F.col("is_late")).select("loan_id", "installment_number").distinct()
+    late = repayments.where(F.col("is_late")).select("loan_id", "installment_number").distinct()
     w = Window.partitionBy("loan_id").orderBy("installment_number")
     islands = late.withColumn("_island", F.col("installment_number") - F.row_number().over(w))
     runs = islands.groupBy("loan_id", "_island").agg(

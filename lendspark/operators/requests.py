@@ -47,7 +47,7 @@ def _numeric_field(name: str, integer: bool) -> tuple[Column, Column]:
     pattern = INTEGER_PATTERN if integer else DECIMAL_PATTERN
     target = "int" if integer else "double"
     parsed = text.try_cast(target)
-    well_formed = text.rlike(pattern) & parsed.isNotNull()
+    well_formed = text.rlike(pattern)
     if name in DEFAULTS:
         value = F.when(text.isNull(), F.lit(DEFAULTS[name]).cast(target)).otherwise(parsed)
         missing = F.lit(False)
@@ -57,7 +57,7 @@ def _numeric_field(name: str, integer: bool) -> tuple[Column, Column]:
     lo, hi = BOUNDS[name]
     error = (F.when(missing, F.lit(f"{name}:missing"))
              .when(text.isNotNull() & ~well_formed, F.lit(f"{name}:not_a_number"))
-             .when(~value.between(lo, hi), F.lit(f"{name}:out_of_range")))
+             .when(value.isNull() | ~value.between(lo, hi), F.lit(f"{name}:out_of_range")))  # null: too long for the type
     return F.when(error.isNull(), value), error
 
 
@@ -110,6 +110,6 @@ def rejection_reasons_by_channel(requests: DataFrame) -> DataFrame:
     per_channel = v.groupBy("channel").agg(F.count(F.lit(1)).alias("_requests"))
     errs = v.where(~F.col("is_valid")).select("channel", "application_id", F.explode("errors").alias("error"))
     counts = errs.groupBy("channel", "error").agg(F.count_distinct("application_id").alias("requests"))
-    return counts.join(F.broadcast(per_channel), "channel", "inner").select(
+    return counts.join(per_channel, "channel", "inner").select(
         "channel", "error", F.col("requests").cast("bigint"),
         F.round(F.col("requests") / F.col("_requests"), 4).alias("share"))

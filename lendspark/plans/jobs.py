@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder that holds the raw tables
 and returns a DataFrame (lazy unless the job writes output).  Jobs that write
-put their output below the session's shared checkpoint folder
-(``spark.checkpoint.dir``) unless an output folder is given.
+put their output in the book's own folder (``spark.lendspark.output.dir``,
+or the warehouse) unless an output folder is given.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import (borrowers as borrower_ops, conform, decisions, explain, features, metrics, profile,
                          registry, repayment, requests, scorecards, validation)
-from ..session import checkpoint_root
+from ..session import output_folder
 from ..sources.schemas import KEYS, LENDING_TABLES
 from ..sources.tables import LendingTables
 
@@ -22,8 +22,8 @@ def _tables(spark: SparkSession, base_dir: str) -> LendingTables:
     return LendingTables(spark, base_dir)
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or f"{checkpoint_root(spark).rstrip('/')}/lendspark/{name}"
+def _out(spark: SparkSession, base_dir: str, name: str, out_dir: str | None) -> str:
+    return out_dir or f"{output_folder(spark, base_dir)}/{name}"
 
 
 def _lending(t: LendingTables) -> dict[str, DataFrame]:
@@ -34,22 +34,28 @@ def _lending(t: LendingTables) -> dict[str, DataFrame]:
 
 def ingest_lending_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write curated copies of the four raw tables; one row of counts per table."""
-    return conform.ingest_lending_tables(spark, base_dir, _out(spark, "curated", out_dir))
+    return conform.ingest_lending_tables(spark, base_dir, _out(spark, base_dir, "curated", out_dir))
 
 
 def validate_lending_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Broken rules per row; quarantined and clean rows are written below ``out_dir``."""
     tables = _lending(_tables(spark, base_dir))
     violations = validation.validate_lending_tables(tables)
-    target = _out(spark, "validated", out_dir)
+    target = _out(spark, base_dir, "validated", out_dir)
     violations.write.mode("overwrite").parquet(f"{target}/violations")
     stored = spark.read.parquet(f"{target}/violations")
     validation.quarantine_lending_tables(tables, stored, target)
     return stored
 
 
-def current_borrowers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return borrower_ops.current_borrowers(_tables(spark, base_dir).borrowers)
+def current_borrowers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of current borrowers; with ``out_dir``, merge into the one that is stored there."""
+    borrowers = _tables(spark, base_dir).borrowers
+    if out_dir:
+        return borrower_ops.upsert_current_borrowers(spark, borrowers, out_dir)
+    target = _out(spark, base_dir, "current_borrowers", None)
+    borrower_ops.current_borrowers(borrowers).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def lending_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +121,7 @@ def training_feature_table(spark: SparkSession, base_dir: str, out_dir: str | No
     """Build and write the training feature table; returns the written table."""
     t = _tables(spark, base_dir)
     table = features.training_feature_table(t.borrowers, t.bureau_reports, t.loan_applications)
-    target = _out(spark, "training_feature_table", out_dir)
+    target = _out(spark, base_dir, "training_feature_table", out_dir)
     table.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -269,7 +275,7 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def choose_cost_threshold(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Optimal cut-off summary; the full sweep and summary are written as a JSON report."""
     sweep, summary = decisions.threshold_report(_scored(_tables(spark, base_dir)))
-    target = _out(spark, "threshold_report", out_dir)
+    target = _out(spark, base_dir, "threshold_report", out_dir)
     decisions.write_threshold_report(sweep, summary, target)
     return spark.read.schema(summary.schema).json(f"{target}/summary")
 
@@ -312,7 +318,7 @@ def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_score_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated requests; valid and rejected requests are written to separate folders."""
     validated = requests.validate_score_requests(_tables(spark, base_dir).score_requests)
-    target = _out(spark, "validated_requests", out_dir)
+    target = _out(spark, base_dir, "validated_requests", out_dir)
     validated.write.mode("overwrite").parquet(f"{target}/all")
     stored = spark.read.parquet(f"{target}/all")
     requests.write_validated_requests(stored, target)

@@ -1,20 +1,17 @@
 """Modelling jobs: model frame, split, preprocessing, training, registration and scoring.
 
-Jobs take ``(spark, base_dir)``.  Trained models live in a model store below
-the session's shared checkpoint folder, one store per lending book, so jobs
+Jobs take ``(spark, base_dir)``.  Trained models live in a model store in the
+book's output folder, so jobs
 that score or explain reuse the models a training job registered instead of
 training again.
 
-Candidate budgets: the library's defaults are the full searches (14, 50, 50
-and 40 candidates, five folds).  The jobs below take a ``candidates``
-argument; the tree families default to a smaller budget because each Spark
-tree fit of up to 500 rounds is dozens of jobs.
+Searches run the full number of candidates of their family (14, 50, 50 and
+40, five folds each) unless ``candidates`` says otherwise.
 """
 
 from __future__ import annotations
 
-import hashlib
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +19,10 @@ from ..models import preprocessing as prep
 from ..models import training as tr
 from ..models.store import ModelStore
 from ..operators import decisions, features, metrics
-from ..session import checkpoint_root
+from ..operators.registry import version_number
+from ..session import ensure_checkpoint_dir, output_folder
 from ..sources.tables import LendingTables
 
-TREE_CANDIDATES = 1
-LOGISTIC_CANDIDATES = 2
 SEED = 42
 
 
@@ -36,8 +32,7 @@ def model_frame(spark: SparkSession, base_dir: str, labelled_only: bool = True)
 
 
 def store_for(spark: SparkSession, base_dir: str) -> ModelStore:
-    book = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return ModelStore(spark, f"{checkpoint_root(spark).rstrip('/')}/lendspark/store/{book}")
+    return ModelStore(spark, f"{output_folder(spark, base_dir)}/models")
 
 
 # Split and preprocessing ---------------------------------------------------------
@@ -141,12 +136,12 @@ def split_model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     back to the raw-table joins so those run once, and it survives the loss
     of executors.
     """
+    ensure_checkpoint_dir(spark)
     return prep.stratified_split(model_frame(spark, base_dir), seed=SEED).checkpoint(eager=True)
 
 
 def _fit_preprocessing(spark: SparkSession, base_dir: str, split: DataFrame | None = None):
     """(split frame, unscaled pipeline, scaled pipeline), all fitted on the training rows."""
-    from pyspark.ml import PipelineModel
     split = split if split is not None else split_model_frame(spark, base_dir)
     train = split.where(F.col("split") == "train").drop("split")
     passthrough = (*prep.ID_COLUMNS, prep.LABEL, "split")
@@ -159,7 +154,7 @@ def _fit_preprocessing(spark: SparkSession, base_dir: str, split: DataFrame | No
 
 def preprocess_training_matrix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unscaled and scaled model matrices (train and test rows, fitted on train)."""
-    target = out_dir or f"{checkpoint_root(spark).rstrip('/')}/lendspark/matrix"
+    target = out_dir or f"{output_folder(spark, base_dir)}/matrix"
     split, unscaled, scaled = _fit_preprocessing(spark, base_dir)
     unscaled.transform(split).write.mode("overwrite").parquet(f"{target}/unscaled")
     scaled.transform(split).write.mode("overwrite").parquet(f"{target}/scaled")
@@ -195,12 +190,6 @@ def align_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Training -------------------------------------------------------------------------
 
-def _budget(family: str, candidates: int | None) -> int:
-    if candidates is not None:
-        return candidates
-    return LOGISTIC_CANDIDATES if family == "logistic" else TREE_CANDIDATES
-
-
 def train_and_register(spark: SparkSession, base_dir: str, family: str, candidates: int | None = None,
                        parallelism: int = 8):
     """Search, refit, evaluate on the test split, then save and register the model."""
@@ -208,7 +197,7 @@ def train_and_register(spark: SparkSession, base_dir: str, family: str, candidat
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
-    trained = tr.train_family(family, train, folds, _budget(family, candidates), SEED, parallelism)
+    trained = tr.train_family(family, train, folds, candidates, SEED, parallelism)
     scored = tr.score_frame(trained.model, test)
     evaluation = tr.evaluate(scored, family).withColumn("cv_auc", F.lit(trained.cv_auc)).first().asDict()
     sweep, summary = decisions.threshold_report(metrics.labelled_scores(scored))
@@ -223,7 +212,7 @@ def train_and_register(spark: SparkSession, base_dir: str, family: str, candidat
 
 
 def ensure_model(spark: SparkSession, base_dir: str, family: str):
-    """The latest registered model of ``family`` for this book, training one if there is none."""
+    """The latest saved model of ``family`` for this book, training one if there is none."""
     store = store_for(spark, base_dir)
     model, row = store.load(model_name=family)
     if model is None:
@@ -232,6 +221,32 @@ def ensure_model(spark: SparkSession, base_dir: str, family: str):
     return model, row
 
 
+def registered_model(spark: SparkSession, base_dir: str, row):
+    """The pipeline of one version in the table of registered models.
+
+    The table holds parameters, not pipelines.  The first use fits the version
+    with its own parameters on this book and saves it under its name; later
+    uses load it.
+    """
+    store = ModelStore(spark, f"{output_folder(spark, base_dir)}/registered_models")
+    model = store.load_saved(row["version"])
+    if model is None:
+        train = split_model_frame(spark, base_dir).where(F.col("split") == "train").drop("split")
+        tr.fit_version(row["model_name"], row["params"], train, SEED).write().overwrite().save(store.model_path(row["version"]))
+        model = store.load_saved(row["version"])
+    return model
+
+
+def latest_model(spark: SparkSession, base_dir: str, family: str) -> tuple[PipelineModel, list[tuple[str, float]]]:
+    """The latest model of a family and its importances: a trained one, or else the latest registered version."""
+    model, row = store_for(spark, base_dir).load(model_name=family)
+    if model is None:
+        known = LendingTables(spark, base_dir).model_versions.where(F.col("model_name") == family)
+        row = known.orderBy(F.desc(version_number())).first()
+        model = registered_model(spark, base_dir, row) if row else ensure_model(spark, base_dir, family)[0]
+    return model, tr.model_importances(model)
+
+
 def _held_out(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
     _, scored, _, _ = train_and_register(spark, base_dir, family)
     return scored.select("loan_id", F.col("is_default").cast("int").alias("is_default"), "probability")
@@ -259,8 +274,11 @@ def random_search_cv(spark: SparkSession, base_dir: str, family: str = "logistic
     split = split_model_frame(spark, base_dir)
     train = split.where(F.col("split") == "train").drop("split")
     folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
-    trained = tr.train_family(family, train, folds, _budget(family, candidates), SEED)
-    return tr.candidates_frame(spark, trained)
+    trained = tr.train_family(family, train, folds, candidates, SEED)
+    report = tr.candidates_frame(spark, trained)
+    target = f"{output_folder(spark, base_dir)}/tuning/{family}"
+    report.withColumn("tuning_seconds", F.lit(trained.seconds)).coalesce(1).write.mode("overwrite").json(target)
+    return report
 
 
 def train_default_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,8 +301,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised importances of the latest registered model of every family."""
     rows = []
     for family in tr.FAMILIES:
-        _, row = ensure_model(spark, base_dir, family)
-        rows += [(family, fi["feature"], float(fi["importance"])) for fi in row["feature_importance"]]
+        rows += [(family, feature, value) for feature, value in latest_model(spark, base_dir, family)[1]]
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     from pyspark.sql import Window
     total = F.sum("importance").over(Window.partitionBy("model"))

@@ -20,8 +20,8 @@ def _valid_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serving_application_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated requests turned into model-frame columns with the serving formulas."""
-    return serving.serving_features(_valid_requests(spark, base_dir)).withColumnRenamed("loan_id", "application_id")
+    """Validated requests as the 66 model columns, with the serving formulas."""
+    return serving.encoded_serving_features(_valid_requests(spark, base_dir))
 
 
 def score_applications(spark: SparkSession, base_dir: str, family: str = "logistic") -> DataFrame:
@@ -42,28 +42,21 @@ def resolve_version(versions: DataFrame, version: str | None = None):
 
 
 def score_with_model_version(spark: SparkSession, base_dir: str, version: str | None = None) -> DataFrame:
-    """Score requests with a named (rollback) or the latest registered version and its own threshold.
-
-    The version's family and tuned threshold come from the registry table;
-    the family's saved pipeline comes from this book's model store.
-    """
-    t = LendingTables(spark, base_dir)
-    row = resolve_version(t.model_versions, version)
-    family = row["model_name"] if row is not None else "logistic"
-    threshold = row["optimal_threshold"] if row is not None and row["optimal_threshold"] is not None else 0.5
-    model, _ = modelling.ensure_model(spark, base_dir, family)
-    return serving.score_requests_frame(_valid_requests(spark, base_dir), model, threshold,
-                                        row["version"] if row is not None else None, family)
+    """Score requests with a named (rollback) or the latest registered version, its own pipeline and its own threshold."""
+    row = resolve_version(LendingTables(spark, base_dir).model_versions, version)
+    if row is None:
+        raise ValueError(f"no registered model version {version or ''}")
+    threshold = row["optimal_threshold"] if row["optimal_threshold"] is not None else 0.5
+    return serving.score_requests_frame(_valid_requests(spark, base_dir), modelling.registered_model(spark, base_dir, row),
+                                        threshold, row["version"], row["model_name"])
 
 
-def importance_explanations(spark: SparkSession, base_dir: str, family: str = "gbt_weighted",
-                            n: int = 10) -> DataFrame:
+def importance_explanations(spark: SparkSession, base_dir: str, family: str = "gbt_weighted") -> DataFrame:
     """Fallback explanation per loan from a tree model's importances and the loan's matrix values."""
-    model, row = modelling.ensure_model(spark, base_dir, family)
-    importances = {fi["feature"]: fi["importance"] for fi in row["feature_importance"]}
+    model, importances = modelling.latest_model(spark, base_dir, family)
     matrix_stages = [s for s in model.stages if isinstance(s, (prep.MissingIndicatorModel, prep.MedianImputerModel,
                                                                 prep.ModeImputerModel, prep.OrdinalEncoder,
                                                                 prep.OneHotModel, prep.AlignModel))]
     values = PipelineModel(stages=matrix_stages).transform(modelling.model_frame(spark, base_dir,
                                                                                  labelled_only=False))
-    return explain.importance_explanations(values, "loan_id", importances, n)
+    return explain.importance_explanations(values, "loan_id", dict(importances))

@@ -7,11 +7,12 @@ platform and only the options that are unset are filled in.
 
 from __future__ import annotations
 
-import os
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
+OUTPUT_SETTING = "spark.lendspark.output.dir"
+
 # Options that suit the lending jobs: adaptive execution (runtime broadcast
 # decisions with a size check, partition coalescing and skew-join splitting for
 # the hot business accounts), UTC session time and Arrow transfer for the few
@@ -44,27 +45,27 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for checkpoints and job state.
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use ``spark.checkpoint.dir``, a folder that every executor reaches; where it is unset, one below the warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{_output_root(spark)}/checkpoints")
+
+
+def _output_root(spark: SparkSession) -> str:
+    return (spark.conf.get(OUTPUT_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/lendspark").rstrip("/")
+
 
-    Reads ``spark.checkpoint.dir`` from the session (a folder every executor
-    can reach).  Only when it is unset, as in local tests, the ``fallback``
-    folder is registered as the checkpoint directory.
+def output_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where jobs keep what they write about one lending book: the same folder in every session.
+
+    It lies below ``spark.lendspark.output.dir``, or below the warehouse where
+    that is unset.  Books are told apart by the path of their tables.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir()
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    sc.setCheckpointDir(fallback)
-    return sc.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    """A fresh, run-unique folder below the shared checkpoint root."""
-    root = checkpoint_root(spark, fallback)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    book = base_dir.rstrip("/")
+    return f"{_output_root(spark)}/{book.rsplit('/', 1)[-1]}-{hashlib.md5(book.encode()).hexdigest()[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
