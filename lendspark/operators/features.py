@@ -4,14 +4,15 @@ Feature groups are computed at their natural grain (customer, pull, loan) and
 joined on ``customer_id`` only at the end.  Customer-grain aggregates are
 computed from loans *before* joining them to borrowers, so the business
 account that owns a tenth of all loans is pre-aggregated (partial
-aggregation) instead of being fanned out through a join.
+aggregation) instead of being fanned out through a join; where loans do meet
+their customers, ``join_customers`` spreads large accounts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bands
@@ -20,6 +21,7 @@ from ..functions.text import canonical
 from ..sources.schemas import EDUCATION_LEVELS, EMPLOYMENT_TYPES, GENDERS, LOAN_TYPES, MARITAL_STATUSES
 from .borrowers import current_borrowers, latest_bureau_pull
 from .conform import credit_utilization
+from .joins import join_customers
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -93,27 +95,30 @@ def _loan_columns(loans: DataFrame) -> DataFrame:
     )
 
 
+def _derived_loan_columns(income: str) -> dict[str, Column]:
+    """Features of a loan that follow from its own columns and the borrower's yearly income."""
+    amount, term, emi = F.col("loan_amount"), F.col("loan_term_months"), F.col("emi_amount")
+    interest = emi * term - amount
+    return {
+        "log_loan_amount": ln_at_least_one(amount),
+        "term_bucket": bands.band(term, bands.TERM_BUCKET, bands.TERM_BUCKET_DEFAULT),
+        "rate_tier": bands.band("interest_rate", bands.RATE_TIER, bands.RATE_TIER_DEFAULT),
+        "emi_to_income_ratio": F.when(F.col(income) > 0, emi / (F.col(income) / 12.0)),
+        "loan_to_income_ratio": ratio_if_positive(amount, income),
+        "total_interest_payable": interest,
+        "interest_to_principal_ratio": F.when(amount > 0, interest / amount).otherwise(F.lit(0.0)),
+    }
+
+
 def loan_features(loans: DataFrame, borrowers: DataFrame, *, already_current: bool = False) -> DataFrame:
     """One row per loan whose customer is a current borrower, with the loan features."""
     cur = borrowers if already_current else current_borrowers(borrowers)
     income = cur.select("customer_id", F.col("annual_income").cast("double").alias("_income"))
-    base = _loan_columns(loans).join(income, "customer_id", "inner")
-    amount, term, emi = F.col("loan_amount"), F.col("loan_term_months"), F.col("emi_amount")
-    interest = emi * term - amount
+    base = join_customers(_loan_columns(loans), income).withColumns(_derived_loan_columns("_income"))
     return base.select(
-        "loan_id", "customer_id", "loan_amount",
-        ln_at_least_one(amount).alias("log_loan_amount"),
-        "loan_term_months",
-        bands.band(term, bands.TERM_BUCKET, bands.TERM_BUCKET_DEFAULT).alias("term_bucket"),
-        "interest_rate",
-        bands.band("interest_rate", bands.RATE_TIER, bands.RATE_TIER_DEFAULT).alias("rate_tier"),
-        "emi_amount", "loan_type", "is_secured", "dti_ratio",
-        F.when(F.col("_income") > 0, emi / (F.col("_income") / 12.0)).alias("emi_to_income_ratio"),
-        ratio_if_positive(amount, "_income").alias("loan_to_income_ratio"),
-        interest.alias("total_interest_payable"),
-        F.when(amount > 0, interest / amount).otherwise(F.lit(0.0)).alias("interest_to_principal_ratio"),
-        "is_default",
-    )
+        "loan_id", "customer_id", "loan_amount", "log_loan_amount", "loan_term_months", "term_bucket",
+        "interest_rate", "rate_tier", "emi_amount", "loan_type", "is_secured", "dti_ratio", "emi_to_income_ratio",
+        "loan_to_income_ratio", "total_interest_payable", "interest_to_principal_ratio", "is_default")
 
 
 def customer_loan_aggregates(loans: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -159,6 +164,7 @@ def customer_exposure(borrowers: DataFrame, loans: DataFrame, *, as_of: dt.date
     )
 
 
+EXPOSURE_FEATURES = ["total_loans", "total_exposure_to_income", "loan_type_diversity"]
 TRAINING_FEATURES = [
     "age", "age_group", "gender", "marital_status", "dependents", "education", "employment_type",
     "annual_income", "log_annual_income", "employment_stability_ratio", "income_per_dependent",
@@ -170,7 +176,7 @@ TRAINING_FEATURES = [
     "loan_amount", "log_loan_amount", "loan_term_months", "term_bucket", "interest_rate", "rate_tier",
     "emi_amount", "loan_type", "is_secured", "dti_ratio", "emi_to_income_ratio", "loan_to_income_ratio",
     "interest_to_principal_ratio",
-    "total_loans", "total_exposure_to_income", "loan_type_diversity",
+    *EXPOSURE_FEATURES,
 ]
 
 
@@ -185,19 +191,34 @@ def training_feature_table(borrowers: DataFrame, bureau: DataFrame, loans: DataF
     cur = current_borrowers(borrowers)
     demo = demographic_features(cur, already_current=True).drop("monthly_income")
     expo = customer_exposure(cur, loans, as_of=as_of, already_current=True).select(
-        "customer_id", "total_loans", "total_exposure_to_income", "loan_type_diversity")
+        "customer_id", *EXPOSURE_FEATURES)
     pulls = latest_bureau_pull(bureau) if latest_pull_only else bureau
     bur = bureau_features(pulls)
-    lf = loan_features(loans, cur, already_current=True).drop("total_interest_payable")
     # Customer-grain parts are joined together first (one or two rows per key),
     # then the loan table meets them in a single join on customer_id.
     customer_side = demo.join(expo, "customer_id", "left").join(bur, "customer_id", "left")
-    joined = lf.join(customer_side, "customer_id", "inner")
+    joined = join_customers(_loan_columns(loans), customer_side).withColumns(_derived_loan_columns("annual_income"))
     return joined.select("loan_id", "credit_id",
                          F.col("is_default").cast("int").alias("is_default"),
                          *TRAINING_FEATURES)
 
 
+def dated_model_frame(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Labelled loans with their year and the bureau pull that was known at their application.
+
+    ``pulls`` gives the ``credit_id`` of each ``loan_id``, or null.  The
+    exposure columns are left out, as they count later loans.
+    """
+    demo = demographic_features(borrowers).drop("monthly_income")
+    labelled = loans.where(F.col("is_default").isNotNull())
+    joined = join_customers(_loan_columns(labelled), demo).withColumns(_derived_loan_columns("annual_income")).drop("customer_id")
+    known = pulls.select("loan_id", "credit_id").join(bureau_features(bureau).drop("customer_id"), "credit_id", "left")
+    years = labelled.select("loan_id", F.year("application_date").alias("year"))
+    return joined.join(years, "loan_id").join(known, "loan_id", "left").select(
+        "year", "loan_id", "credit_id", F.col("is_default").cast("int").alias("is_default"),
+        *[c for c in TRAINING_FEATURES if c not in EXPOSURE_FEATURES])
+
+
 def model_frame(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame, *,
                 labelled_only: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
     """The modelling rows: one row per loan with its latest bureau pull, labelled loans only."""
@@ -224,7 +245,7 @@ def loan_full_view(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame) ->
     pulls = bureau.select("customer_id", "credit_id", "credit_score",
                           credit_utilization().alias("credit_utilization"), "overdue_90_count")
     customer_side = cur.join(pulls, "customer_id", "left")
-    joined = loans.join(customer_side, "customer_id", "inner")
+    joined = join_customers(loans, customer_side)
     return joined.select("loan_id", "credit_id", "customer_id", "loan_amount", "loan_type", "status",
                          "is_default", "age", "employment_type", "annual_income", "city_tier",
                          "credit_score", "credit_utilization", "overdue_90_count")

@@ -16,6 +16,7 @@ from ..functions import bands
 from ..functions.text import canonical
 from ..sources.schemas import LOAN_TYPES
 from .borrowers import latest_bureau_pull
+from .joins import join_customers
 
 
 def lending_data_summary(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame,
@@ -68,7 +69,7 @@ def top_missing_columns(table: DataFrame, n: int = 5, exclude: tuple = ()) -> Da
 
 def _loan_with_latest_pull(bureau: DataFrame, loans: DataFrame) -> DataFrame:
     latest = latest_bureau_pull(bureau).select("customer_id", "credit_score")
-    return loans.where(F.col("is_default").isNotNull()).join(latest, "customer_id", "left")
+    return join_customers(loans.where(F.col("is_default").isNotNull()), latest, "left")
 
 
 def class_overlap(bureau: DataFrame, loans: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from ..functions.numeric import clip, logit_value, sigmoid
 from ..functions.text import canonical, matches, trimmed
 from ..sources.schemas import EMPLOYMENT_TYPES, LOAN_TYPES
 from .borrowers import current_borrowers, latest_bureau_pull
+from .joins import join_customers
 
 
 def scorecard_inputs(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ def scorecard_inputs(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame)
         canonical("employment_type", EMPLOYMENT_TYPES).alias("employment_type"))
     pull = latest_bureau_pull(bureau).select("customer_id", "credit_score", "overdue_30_count", "overdue_90_count")
     customer_side = cur.join(pull, "customer_id", "left")
-    return (loans.select("loan_id", "customer_id", F.col("dti_ratio").cast("double").alias("dti_ratio"),
-                         canonical("loan_type", LOAN_TYPES).alias("loan_type"), "is_default",
-                         "interest_rate", "risk_grade")
-            .join(customer_side, "customer_id", "inner"))
+    scored = loans.select("loan_id", "customer_id", F.col("dti_ratio").cast("double").alias("dti_ratio"),
+                          canonical("loan_type", LOAN_TYPES).alias("loan_type"), "is_default",
+                          "interest_rate", "risk_grade")
+    return join_customers(scored, customer_side)
 
 
 def _logit_terms() -> dict:
@@ -38,9 +39,9 @@ def _logit_terms() -> dict:
     s, d = F.col("credit_score").cast("double"), F.col("dti_ratio")
     i, a = F.col("annual_income"), F.col("age").cast("double")
     emp, years, lt = F.col("employment_type"), F.col("years_employed"), F.col("loan_type")
-    e = (F.when(emp.isNull(), F.lit(None)).when(emp == "Unemployed", 2.0).when(emp == "Freelance", 0.8)
-         .when(years.isNull(), F.lit(None)).when(years < 1, 0.5).otherwise(0.0))
-    t = (F.when(lt.isNull(), F.lit(None)).when(lt == "Personal", 0.5).when(lt == "Credit Card", 0.4)
+    # A null category or length of employment meets no condition.
+    e = F.when(emp == "Unemployed", 2.0).when(emp == "Freelance", 0.8).when(years < 1, 0.5).otherwise(0.0)
+    t = (F.when(lt == "Personal", 0.5).when(lt == "Credit Card", 0.4)
          .when(lt == "Business", 0.3).when(lt == "Home", -0.3).otherwise(0.0))
     o = clip(0.12 * F.col("overdue_30_count") + 0.25 * F.col("overdue_90_count"), 0.0, 1.5)
     income_term = F.when(i > 0, -0.5 * (F.log(i) - 13.0) / 1.5)
@@ -158,7 +159,7 @@ def risk_grade(scored: DataFrame, loans: DataFrame, bounds=bands.RISK_GRADE_BOUN
 def risk_based_rate(bureau: DataFrame, loans: DataFrame, base_rate: float = 12.0, divisor: float = 100.0) -> DataFrame:
     """Price each loan's rate from the latest bureau score: base + (700 − score)/k, 2 dp, in [5, 36]."""
     pull = latest_bureau_pull(bureau).select("customer_id", "credit_score")
-    df = loans.select("loan_id", "customer_id", "interest_rate").join(pull, "customer_id", "left")
+    df = join_customers(loans.select("loan_id", "customer_id", "interest_rate"), pull, "left")
     score = F.col("credit_score").cast("double")
     priced = clip(F.round(base_rate + (700.0 - score) / divisor, 2), 5.0, 36.0)
     return df.select("loan_id", "credit_score", priced.alias("priced_rate"),
@@ -171,7 +172,7 @@ SECURED_TYPES = ["Home", "Auto", "Gold"]
 def affordability_ratios(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Secured status, DTI (clipped to [0, 1]) and LTV per loan, 4 dp."""
     cur = current_borrowers(borrowers).select("customer_id", F.col("annual_income").cast("double").alias("_income"))
-    df = loans.join(cur, "customer_id", "inner")
+    df = join_customers(loans, cur)
     secured = F.coalesce(canonical("loan_type", LOAN_TYPES).isin(SECURED_TYPES), F.lit(False))
     emi_col = F.col("emi_amount").cast("double")
     dti = F.when((F.col("_income") > 0) & emi_col.isNotNull(),

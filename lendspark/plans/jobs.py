@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (borrowers as borrower_ops, conform, decisions, explain, features, metrics, profile,
-                         registry, repayment, requests, scorecards, validation)
-from ..session import output_folder
+from ..operators import (borrowers as borrower_ops, cohorts, conform, decisions, drift, explain, features, history,
+                         metrics, profile, registry, repayment, requests, scorecards, tree_explain, validation)
+from ..session import ensure_checkpoint_dir, output_folder
 from ..sources.schemas import KEYS, LENDING_TABLES
 from ..sources.tables import LendingTables
 
@@ -169,6 +169,20 @@ def schedule_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return repayment.schedule_reconciliation(t.loan_applications, t.repayment_history)
 
 
+def default_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return cohorts.default_vintages(t.loan_applications, t.repayment_history)
+
+
+def delinquency_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.delinquency_roll_rates(_tables(spark, base_dir).repayment_history)
+
+
+def features_at_application(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return history.features_at_application(t.bureau_reports, t.loan_applications, t.repayment_history)
+
+
 # Scorecards, pricing and grades ----------------------------------------------------
 
 def _logit(t: LendingTables) -> DataFrame:
@@ -299,6 +313,13 @@ def reason_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return explain.reason_codes(t.borrowers, t.bureau_reports, t.loan_applications)
 
 
+def tree_shap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contributions of every feature of the saved tree model, for all loans."""
+    t = _tables(spark, base_dir)
+    frame = features.model_frame(t.borrowers, t.bureau_reports, t.loan_applications, labelled_only=False)
+    return tree_explain.tree_shap(frame, t.model_trees)
+
+
 # Model registry ------------------------------------------------------------------
 
 def model_version_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,3 +348,11 @@ def validate_score_requests(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def rejection_reasons_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.rejection_reasons_by_channel(_tables(spark, base_dir).score_requests)
+
+
+def request_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far valid scoring requests have moved from the loan book, per feature."""
+    t = _tables(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    book = drift.book_value_counts(t.borrowers, t.bureau_reports, t.loan_applications).checkpoint()
+    return drift.request_drift(book, requests.validate_score_requests(t.score_requests).where("is_valid"))

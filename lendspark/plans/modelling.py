@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from ..models import preprocessing as prep
 from ..models import training as tr
 from ..models.store import ModelStore
-from ..operators import decisions, features, metrics
+from ..operators import decisions, features, history, metrics
 from ..operators.registry import version_number
 from ..session import ensure_checkpoint_dir, output_folder
 from ..sources.tables import LendingTables
 
 SEED = 42
+BACKTEST_PARAMS = {"C": "0.1", "penalty": "l1"}
 
 
 def model_frame(spark: SparkSession, base_dir: str, labelled_only: bool = True) -> DataFrame:
@@ -268,6 +269,33 @@ def train_gbt_early_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     return _held_out(spark, base_dir, "gbt_early_stop")
 
 
+def out_of_time_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per year: the logistic model fitted on all earlier loans, judged on the loans of the year."""
+    ensure_checkpoint_dir(spark)
+    t = LendingTables(spark, base_dir)
+    no_installments = t.repayment_history.where(F.lit(False))  # only the bureau pull is needed
+    pulls = history.features_at_application(t.bureau_reports, t.loan_applications, no_installments)
+    frame = features.dated_model_frame(t.borrowers, t.bureau_reports, t.loan_applications, pulls).checkpoint()
+    sizes = sorted(frame.groupBy("year").agg(F.count_if(F.col("is_default") == 1), F.count_if(F.col("is_default") == 0)).collect())
+    schema = "test_year int, train_loans bigint, test_loans bigint, test_default_rate double"
+    rows, scored = [], None
+    for i, (year, bad, good) in enumerate(sizes):
+        known_bad, known_good = (sum(r[side] for r in sizes[:i]) for side in (1, 2))
+        if not (known_bad and known_good):
+            continue
+        rows.append((year, known_bad + known_good, bad + good, bad / (bad + good)))
+        model = tr.fit_version("logistic", BACKTEST_PARAMS, frame.where(F.col("year") < year).drop("year"), SEED)
+        tested = tr.score_frame(model, frame.where(F.col("year") == year).drop("year"))
+        tested = metrics.labelled_scores(tested.withColumn("test_year", F.lit(year)), group_by=("test_year",))
+        scored = scored.unionAll(tested) if scored else tested
+    years = spark.createDataFrame(rows, schema)
+    if scored is None:
+        return years.selectExpr("*", *[f"cast(null as double) as {c}" for c in ("auc_roc", "gini", "ks_statistic")])
+    ranked = metrics.ranking_summary(scored.checkpoint(), ("test_year",))
+    return years.join(ranked, "test_year", "left").select(
+        *years.columns, F.col("auc").alias("auc_roc"), "gini", F.col("ks").alias("ks_statistic"))
+
+
 def random_search_cv(spark: SparkSession, base_dir: str, family: str = "logistic",
                      candidates: int | None = None) -> DataFrame:
     """Candidates of a family's search with mean validation and training AUC and their rank."""

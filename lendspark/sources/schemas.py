@@ -106,6 +106,11 @@ MODEL_VERSIONS = T.StructType([
     _f("description", STR),
 ])
 
+MODEL_TREES = T.StructType([
+    _f("node_id", LONG), _f("tree", INT), _f("position", INT), _f("feature", STR), _f("threshold", T.DoubleType()),
+    _f("null_left", BOOL), _f("cover", LONG), _f("leaf_value", T.DoubleType()),
+])
+
 SCHEMAS = {
     "borrowers": BORROWERS,
     "bureau_reports": BUREAU_REPORTS,
@@ -113,6 +118,7 @@ SCHEMAS = {
     "repayment_history": REPAYMENT_HISTORY,
     "score_requests": SCORE_REQUESTS,
     "model_versions": MODEL_VERSIONS,
+    "model_trees": MODEL_TREES,
 }
 
 # First column of each table: its row key.
@@ -123,6 +129,7 @@ KEYS = {
     "repayment_history": "repayment_id",
     "score_requests": "application_id",
     "model_versions": "version",
+    "model_trees": "node_id",
 }
 
 LENDING_TABLES = ["borrowers", "bureau_reports", "loan_applications", "repayment_history"]
