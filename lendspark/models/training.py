@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 from ..operators import metrics
 from . import preprocessing as prep
 
+#: Most optimiser steps of one logistic fit.
+MAX_ITERATIONS = 1000
+
 LOGISTIC_GRID = {"C": [0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0], "penalty": ["l1", "l2"]}
 GBT_WEIGHTED_GRID = {
     "n_estimators": [100, 200, 300, 500], "max_depth": [3, 4, 5, 6, 7],
@@ -95,7 +98,7 @@ def make_classifier(family: str, params: dict, weight_sum: float | None = None,
         # regParam multiplies the mean loss, so regParam = 1 / (C · Σw).
         reg = 1.0 / (params["C"] * (weight_sum or 1.0))
         return LogisticRegression(regParam=reg, elasticNetParam=1.0 if params["penalty"] == "l1" else 0.0,
-                                  standardization=False, maxIter=1000, tol=1e-4, **common)
+                                  standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4, **common)
     depth = params["max_depth"]
     if family == "gbt_balanced":
         leaf_depth = int(math.ceil(math.log2(params["num_leaves"])))

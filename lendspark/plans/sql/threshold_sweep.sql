@@ -25,9 +25,9 @@ z AS (
   SELECT loan_id, is_default,
          -1 - (s - 600) / 150 + 0.8 * (d - 0.3) / 0.15
          + CASE WHEN i > 0 THEN -0.5 * (ln(i) - 13) / 1.5 END
-         + 0.5 * CASE WHEN emp IS NULL THEN NULL WHEN emp = 'Unemployed' THEN 2.0 WHEN emp = 'Freelance' THEN 0.8
-                      WHEN y IS NULL THEN NULL WHEN y < 1 THEN 0.5 ELSE 0.0 END
-         + 0.35 * CASE WHEN lt IS NULL THEN NULL WHEN lt = 'Personal' THEN 0.5 WHEN lt = 'Credit Card' THEN 0.4
+         + 0.5 * CASE WHEN emp = 'Unemployed' THEN 2.0 WHEN emp = 'Freelance' THEN 0.8
+                      WHEN y < 1 THEN 0.5 ELSE 0.0 END
+         + 0.35 * CASE WHEN lt = 'Personal' THEN 0.5 WHEN lt = 'Credit Card' THEN 0.4
                        WHEN lt = 'Business' THEN 0.3 WHEN lt = 'Home' THEN -0.3 ELSE 0.0 END
          + 0.45 * CASE WHEN o30 IS NULL OR o90 IS NULL THEN NULL
                        ELSE least(greatest(0.12 * o30 + 0.25 * o90, 0), 1.5) END

@@ -15,14 +15,16 @@ OUTPUT_SETTING = "spark.lendspark.output.dir"
 
 # Options that suit the lending jobs: adaptive execution (runtime broadcast
 # decisions with a size check, partition coalescing and skew-join splitting for
-# the hot business accounts), UTC session time and Arrow transfer for the few
-# pandas steps.
+# skewed keys), UTC session time, Arrow transfer for the few pandas steps, and
+# streaming state on disk, as the streams remember every id they have seen.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.requests import validate_requests_rows
+from ..session import path_exists
 from ..sources.schemas import SCORE_REQUESTS
 
 STREAM_COLUMNS = ["application_id", "is_valid", "errors", "age", "annual_income", "credit_score", "loan_amount",
@@ -59,10 +60,8 @@ def validated_stream_output(spark: SparkSession, sink: str) -> DataFrame:
     sink = sink.rstrip("/")
     parts = []
     for sub in ("valid", "quarantine"):
-        try:
+        if path_exists(spark, f"{sink}/{sub}"):  # absent before the first batch
             parts.append(spark.read.parquet(f"{sink}/{sub}").select(*STREAM_COLUMNS))
-        except Exception:
-            continue
     if not parts:
         return spark.createDataFrame([], "application_id bigint")
     out = parts[0]

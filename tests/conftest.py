@@ -20,6 +20,12 @@ def book(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture
+def quick_fits(monkeypatch):
+    """Few optimiser steps, for tests that look at the handling of models and not at their quality."""
+    monkeypatch.setattr("lendspark.models.training.MAX_ITERATIONS", 15)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -102,22 +102,22 @@ def test_serving_features_are_66_numbers(spark, book):
     assert all(v is not None and v >= 0 for r in encoded.drop("application_id").collect() for v in r)
 
 
-def test_pinned_versions_have_their_own_models(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    first, second = (scoring.score_with_model_version(spark, folder, v) for v in ("v1", "v5"))  # both logistic
+def test_pinned_versions_have_their_own_models(spark, data_dir, quick_fits):
+    book = os.path.join(data_dir, "sf0.001")
+    first, second = (scoring.score_with_model_version(spark, book, v) for v in ("v1", "v5"))  # both logistic
     both = first.alias("a").join(second.alias("b"), "application_id")
     assert both.where("a.probability_raw <> b.probability_raw").count() > 0
     assert {r[0] for r in first.select("optimal_threshold_used").collect()} == {0.47}
-    assert modelling.store_for(spark, folder).versions().count() == 0
+    assert modelling.store_for(spark, book).versions().count() == 0
 
 
-def test_refresh_resumes_and_runs_again(spark, data_dir, tmp_path):
-    folder = os.path.join(data_dir, "sf0.001")
-    run = lambda **kw: {r.stage: (r.run, r.completed) for r in pipelines.scheduled_model_refresh(spark, folder, str(tmp_path), candidates=1, **kw).collect()}
+def test_refresh_resumes_and_runs_again(spark, data_dir, tmp_path, quick_fits):
+    book = os.path.join(data_dir, "sf0.001")
+    run = lambda **kw: {r.stage: (r.run, r.completed) for r in pipelines.scheduled_model_refresh(spark, book, str(tmp_path), candidates=1, **kw).collect()}
     assert run(fail_after="features")["train"] == (1, False)
     written = os.path.getmtime(tmp_path / "run-1" / "features" / "_SUCCESS")
     assert set(run().values()) == {(1, True)}
     assert os.path.getmtime(tmp_path / "run-1" / "features" / "_SUCCESS") == written
-    model, row = modelling.store_for(spark.newSession(), folder).load(model_name="logistic")
+    model, row = modelling.store_for(spark.newSession(), book).load(model_name="logistic")
     assert row.version == "v1" and row.optimal_threshold is not None and training.model_importances(model)
     assert run(fail_after="ingest")["ingest"] == (2, True)

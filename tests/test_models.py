@@ -13,7 +13,7 @@ from lendspark.operators import features
 from lendspark.sources.tables import LendingTables
 
 
-def test_logistic_fit_save_load_and_score(spark, data_dir):
+def test_logistic_fit_save_load_and_score(spark, data_dir, quick_fits):
     t = LendingTables(spark, os.path.join(data_dir, "sf0.001"))
     frame = features.model_frame(t.borrowers, t.bureau_reports, t.loan_applications).persist()
     train, test, folds = tr.split_frames(frame)
