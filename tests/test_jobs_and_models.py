@@ -105,9 +105,10 @@ def test_serving_features_are_66_numbers(spark, book):
 def test_pinned_versions_have_their_own_models(spark, data_dir, quick_fits):
     book = os.path.join(data_dir, "sf0.001")
     first, second = (scoring.score_with_model_version(spark, book, v) for v in ("v1", "v5"))  # both logistic
-    both = first.alias("a").join(second.alias("b"), "application_id")
-    assert both.where("a.probability_raw <> b.probability_raw").count() > 0
-    assert {r[0] for r in first.select("optimal_threshold_used").collect()} == {0.47}
+    first, second = ({r.application_id: r for r in scored.select("application_id", "probability_raw", "optimal_threshold_used").collect()}
+                     for scored in (first, second))
+    assert first.keys() == second.keys() and any(first[i].probability_raw != second[i].probability_raw for i in first)
+    assert {r.optimal_threshold_used for r in first.values()} == {0.47}
     assert modelling.store_for(spark, book).versions().count() == 0
 
 
