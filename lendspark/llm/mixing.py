@@ -3,8 +3,9 @@
 A naive Bayes classifier, trained on a table of labels, gives each document a
 chance for each domain instead of one hard domain.  Projected gradient descent
 then finds a rate of repetition for each document, none below zero, so that the
-expected tokens of the domains meet their targets in the least-squares sense
-while rates stay near one.
+expected tokens of the domains meet their targets.  Rates start at one, and each
+step is scaled by the tokens that the domains hold and share, so that a small
+domain gets to its target as fast as a large one.
 
 Documents with equal features have equal chances and so equal rates: they are
 summed up before the first step, and each step is one aggregate over the sums.
@@ -15,14 +16,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import saved
 
 FEATURES = ("language", "capitals", "symbols", "word_length")
-#: Pull of the rates towards one, against the squared gap to the targets.
-RIDGE = 0.01
 
 
 def _bin(share: Column, edges: list[float]) -> Column:
@@ -64,36 +64,47 @@ def domain_chances(cells: DataFrame, labelled: DataFrame, domains: list[str]) ->
         "odds", lambda x: x / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))).drop("logs", "odds")
 
 
-def _rate(gaps: list[list[float]], step: float) -> Column:
-    """The rate after one projected step for each of the gaps so far."""
-    if not gaps:
+def _rate(pulls: list[list[float]]) -> Column:
+    """The rate after one projected step for each of the pulls so far."""
+    if not pulls:
         return F.lit(1.0)
-    past = F.array(*[F.array(*[F.lit(float(g)) for g in gap]) for gap in gaps])
+    past = F.array(*[F.array(*[F.lit(float(p)) for p in pull]) for pull in pulls])
 
-    def move(rate: Column, gap: Column) -> Column:
-        slope = F.aggregate(F.zip_with("chances", gap, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), rate - step * (slope + RIDGE * (rate - 1)))
+    def move(rate: Column, pull: Column) -> Column:
+        return F.greatest(F.lit(0.0), rate - F.aggregate(F.zip_with("chances", pull, lambda c, p: c * p), F.lit(0.0), lambda a, b: a + b))
 
     return F.aggregate(past, F.lit(1.0), move)
 
 
-def fit_rates(cells: DataFrame, targets: list[float], steps: int = 60, close: float = 1e-4) -> list[list[float]]:
-    """Gaps between expected and wanted tokens, as shares of all tokens, before each step; they define the rates.
+def _step_scale(shared: np.ndarray) -> np.ndarray:
+    """Inverse of the tokens that each two domains share; domains that can't be told apart move together."""
+    tokens = shared.sum(axis=1)
+    size = np.sqrt(np.where(tokens > 0, tokens, 1))
+    return np.linalg.pinv(shared / np.outer(size, size), rcond=1e-9, hermitian=True) / np.outer(size, size)
 
-    ``cells`` has (tokens, chances).  The fit ends when no gap moves by more than ``close``.
+
+def fit_rates(cells: DataFrame, targets: list[float], steps: int = 200, close: float = 1e-3) -> list[list[float]]:
+    """How far each step lowers the rate of a document that is surely of a domain, for each domain; they define the rates.
+
+    ``cells`` has (tokens, chances), ``targets`` are shares of all tokens.  The
+    fit ends when the expected tokens of every domain are within ``close`` of
+    their target, relative to it.  Targets that no rates can meet are approached
+    until the totals stand still.
     """
-    every = float(cells.agg(F.sum("tokens")).first()[0] or 1)
-    gaps: list[list[float]] = []
+    wanted, tokens, chance = np.array(targets, float), F.col("tokens"), [F.col("chances")[k] for k in range(len(targets))]
+    every, *shared = [float(s or 0) for s in cells.agg(F.sum(tokens), *[F.sum(tokens * a * b) for a in chance for b in chance]).first()]
+    every = every or 1.0
+    scale = _step_scale(np.reshape(shared, (len(targets), -1)) / every)
+    pulls: list[list[float]] = []
+    last = np.full(len(targets), np.inf)
     for _ in range(steps):
-        rate = _rate(gaps, 1 / (1 + RIDGE))
-        sums = cells.select("tokens", "chances", rate.alias("rate")).agg(
-            *[F.sum(F.col("tokens") * F.col("rate") * F.col("chances")[k]) for k in range(len(targets))]).first()
-        gap = [float(s or 0) / every - t for s, t in zip(sums, targets)]
-        done = bool(gaps) and max(abs(a - b) for a, b in zip(gap, gaps[-1])) < close
-        gaps.append(gap)
-        if done:
+        sums = cells.select("tokens", "chances", _rate(pulls).alias("rate")).agg(*[F.sum(tokens * F.col("rate") * c) for c in chance]).first()
+        gap = np.array([float(s or 0) for s in sums]) / every - wanted
+        if (abs(gap) <= close * wanted).all() or (abs(gap - last) <= 1e-6 * np.maximum(abs(gap), close * wanted)).all():
             break
-    return gaps
+        pulls.append((scale @ gap).tolist())
+        last = gap
+    return pulls
 
 
 def form_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], anchor: str, anchor_rate: float = 1.1,
@@ -102,7 +113,7 @@ def form_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], an
 
     ``labels`` has (id, domain) for some rows; ``weights`` are the wanted shares
     of tokens.  All in all as many tokens are wanted as give the ``anchor``
-    domain the rate ``anchor_rate``; above one, none of its documents are lost.
+    domain the rate ``anchor_rate``; above one, no document that is surely of it is lost.
     Without labels every document has the same chances.
     """
     domains, whole = list(weights), sum(weights.values())
@@ -113,8 +124,8 @@ def form_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], an
     cells = saved(domain_chances(forms.groupBy("form").agg(F.sum("tokens").alias("tokens")), labelled, domains), "cells")
     tokens, anchored = cells.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("chances")[domains.index(anchor)])).first()
     scale = anchor_rate * float(anchored or 0) / float(tokens or 1) / (weights[anchor] / whole)
-    gaps = fit_rates(cells, [scale * weight / whole for weight in weights.values()])
-    return saved(cells.select("form", "chances", _rate(gaps, 1 / (1 + RIDGE)).alias("rate")), "rates")
+    pulls = fit_rates(cells, [scale * weight / whole for weight in weights.values()])
+    return saved(cells.select("form", "chances", _rate(pulls).alias("rate")), "rates")
 
 
 def _taken(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

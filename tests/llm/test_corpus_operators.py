@@ -189,6 +189,17 @@ def test_mixture_moves_towards_its_weights(spark, words):
     assert mixing.mixed(docs, rates).columns == docs.columns
 
 
+@pytest.mark.parametrize("poor, weights", [(75, {"good": 0.98, "poor": 0.02}), (3, {"good": 0.8, "poor": 0.2})])
+def test_expected_tokens_of_every_domain_meet_their_weight(spark, words, poor, weights):
+    draw = random.Random(11)
+    texts = [prose(draw, words, 50).upper() if i < poor else prose(draw, words, 50) for i in range(600)]
+    labels = spark.createDataFrame([(i, "poor" if i < poor else "good") for i in range(600)], "id long, domain string")
+    docs = frame(spark, texts)
+    mix = mixing.with_copies(docs, mixing.form_rates(docs, labels, weights, anchor="good")).select("mix.*")
+    good, bad = mix.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("chances")[i]) for i in range(2)]).first()
+    assert bad / (good + bad) == pytest.approx(weights["poor"], rel=0.005)
+
+
 def test_shuffled_letters_have_higher_perplexity(spark, words):
     draw = random.Random(8)
     texts = [prose(draw, words, 60) for _ in range(300)] + ["QX!! ZW?? " * 20, None, ""]
