@@ -3,7 +3,9 @@
 Equal texts form one group, groups are ordered by a hash of the text, and each
 shard takes a run of adjacent groups.  The least possible size of the largest
 shard is found by binary search: a size is feasible when shards filled greedily
-to it hold everything.
+to it hold everything.  A group that alone sets this size gets a shard of its
+own, and the search is repeated for the other groups and shards, so that one
+heavy group doesn't leave shards empty.
 
 The groups stay on the executors.  The driver sees totals over ranges of the
 hash (a bounded number), which bound the answer from both sides; only ranges in
@@ -98,8 +100,11 @@ def _least_capacity(ranges: list[Range], ends: list[int], n_shards: int, hopeful
     return low
 
 
-def minimax_cuts(groups: DataFrame, n_shards: int) -> list[int]:
-    """First key of the second and each later shard; ``groups`` has (key, weight), each key once, weights above 0."""
+def minimax_cuts(groups: DataFrame, n_shards: int) -> tuple[list[int], int]:
+    """First key of the second and each later shard, and the least possible size of the largest one.
+
+    ``groups`` has (key, weight), each key once, weights above 0.
+    """
     ranges, bits = _ranges(groups, FIRST_BITS), FIRST_BITS
     while ranges:
         ranges.sort(key=lambda r: r.first)
@@ -112,14 +117,14 @@ def minimax_cuts(groups: DataFrame, n_shards: int) -> list[int]:
                            if not ranges[i].whole})
         if not doubtful:
             cuts = _fill(ranges, ends, high, n_shards, False) or []
-            return [ranges[bisect_right(ends, cut)].first for cut in cuts]
+            return [ranges[bisect_right(ends, cut)].first for cut in cuts], high
         bits = min(64, bits + MORE_BITS)
         finer = []
         for level in sorted({ranges[i].bits for i in doubtful}):
             finer += _ranges(groups, bits, [ranges[i] for i in doubtful if ranges[i].bits == level])
         gone = set(doubtful)
         ranges = [r for i, r in enumerate(ranges) if i not in gone] + finer
-    return []
+    return [], 0
 
 
 def _early(ranges: list[Range], ends: list[int], capacity: int, n: int) -> list[int]:
@@ -133,10 +138,34 @@ def _early(ranges: list[Range], ends: list[int], capacity: int, n: int) -> list[
     return cuts
 
 
-def shard_of(key: Column, cuts: list[int]) -> Column:
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(c).cast("long") for c in cuts]), lambda cut: cut <= key))
+@dataclass(frozen=True)
+class Plan:
+    """The first shards hold one heavy group each, by key; the others are runs of the remaining groups between ``cuts``."""
+
+    alone: list[int]
+    cuts: list[int]
+
+
+def plan_shards(groups: DataFrame, n_shards: int) -> Plan:
+    """Shards for ``groups`` as in minimax_cuts, with heavy groups set apart."""
+    alone: list[int] = []
+    while len(alone) < n_shards:
+        rest = groups.where(~F.col("key").isin(alone)) if alone else groups
+        cuts, largest = minimax_cuts(rest, n_shards - len(alone))
+        heavy = [r.key for r in rest.where(F.col("weight") >= largest).select("key").collect()]  # each fills a shard
+        if not heavy:
+            return Plan(alone, cuts)
+        alone += sorted(heavy)
+    return Plan(alone, [])
+
+
+def shard_of(key: Column, plan: Plan) -> Column:
+    keys = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    run = F.size(F.filter(keys(plan.cuts), lambda cut: cut <= key)) if plan.cuts else F.lit(0)
+    if not plan.alone:
+        return run
+    place = F.array_position(keys(plan.alone), key)
+    return F.when(place > 0, place - 1).otherwise(len(plan.alone) + run)
 
 
 def numbered(rows: DataFrame, shard_col: str, order_col: str) -> DataFrame:
@@ -150,24 +179,24 @@ def numbered(rows: DataFrame, shard_col: str, order_col: str) -> DataFrame:
         "slot", F.col("slot") + F.col("_begin")).drop("_part", "_begin")
 
 
-def shard_cuts(docs: DataFrame, n_shards: int, text_col: str = "text") -> list[int]:
+def text_plan(docs: DataFrame, n_shards: int, text_col: str = "text") -> Plan:
     sized = docs.select(text_key(text_col).alias("key"), text_size(text_col).alias("size"))
-    return minimax_cuts(saved(sized.groupBy("key").agg(F.sum("size").alias("weight")), "groups"), n_shards)
+    return plan_shards(saved(sized.groupBy("key").agg(F.sum("size").alias("weight")), "groups"), n_shards)
 
 
 def with_shard(docs: DataFrame, n_shards: int, text_col: str = "text", shard_col: str = "shard") -> DataFrame:
     """Every row of ``docs`` with its shard, 0 to ``n_shards`` - 1; no row moves for it.
 
     Null texts count as empty, and repeated rows stay together.  With fewer
-    groups than shards, or one very large group, the last shards stay empty.
+    groups than shards, the last shards stay empty.
     """
-    return docs.withColumn(shard_col, shard_of(text_key(text_col), shard_cuts(docs, n_shards, text_col)).cast("int"))
+    return docs.withColumn(shard_col, shard_of(text_key(text_col), text_plan(docs, n_shards, text_col)).cast("int"))
 
 
 def shard_list(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, size, text_crc32, shard, slot) for every row: where it goes, without its text."""
     rows = saved(docs.select(F.col(id_col).alias("id"), text_size(text_col).alias("size"),
                              F.crc32(_text(text_col)).alias("text_crc32"), text_key(text_col).alias("key")), "sizes")
-    cuts = minimax_cuts(saved(rows.groupBy("key").agg(F.sum("size").alias("weight")), "groups"), n_shards)
-    placed = rows.withColumn("shard", shard_of(F.col("key"), cuts).cast("int"))
+    plan = plan_shards(saved(rows.groupBy("key").agg(F.sum("size").alias("weight")), "groups"), n_shards)
+    placed = rows.withColumn("shard", shard_of(F.col("key"), plan).cast("int"))
     return numbered(placed, "shard", "id").select("id", "size", "text_crc32", "shard", "slot")

@@ -55,6 +55,18 @@ def test_shards_reach_the_least_possible_maximum(spark, words):
         assert len({r.shard for r in rows if texts[r.id] == "copy of a copy"}) == 1
 
 
+def test_a_heavy_group_leaves_no_shard_empty(spark, words):
+    draw = random.Random(2)
+    texts = [prose(draw, words, 20) for _ in range(400)]
+    docs = frame(spark, texts + ["copy of a copy"] * 900 + ["another copy"] * 300)
+    rows = shards.shard_list(docs, 40).collect()
+    got = [sum(r["size"] for r in rows if r.shard == s) for s in range(40)]
+    key = {r.doc_id: r.key for r in docs.select("doc_id", shards.text_key("text").alias("key")).collect()}
+    order = [len(texts[i].encode()) + 16 for i in sorted(range(400), key=key.get)]
+    best = next(c for c in range(max(order), sum(order) + 1) if len(greedy(order, c)) <= 38)
+    assert sorted(got)[-3:] == [best, 300 * 28, 900 * 30] and min(got) > 0
+
+
 def greedy(sizes, most):
     runs, room = [], 0
     for size in sizes:
