@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact, mixing, pages, perplexity, repeats, shards, simhash, toxicity
+from . import contamination, dialogue, exact, mixing, pages, periods, perplexity, repeats, shards, simhash, toxicity
 
 N_SHARDS = 40
 #: Wanted shares of tokens by kind of document.
@@ -80,3 +80,25 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, and which."""
     return contamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Repeating stretches of every document: their number, the longest, and digests of all runs and of the text without them."""
+    found = periods.with_runs(docs, times=4, least=6)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), "longest.length",
+        (-F.col("longest.col3")).alias("period"), F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def dialogue_faults(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations`` (conv_id), also of those without turns."""
+    report, repaired = dialogue.repaired(turns)
+    texts = repaired.groupBy("conversation").agg(F.max_by("sha256", "place").alias("sha256"))
+    known = conversations.select("conv_id").distinct().withColumnRenamed("conv_id", "conversation")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return known.join(report, "conversation", "left").join(texts, "conversation", "left").select(
+        F.col("conversation").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
