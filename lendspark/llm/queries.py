@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, dialogue, exact, mixing, pages, periods, perplexity, repeats, shards, simhash, toxicity
+from . import contamination, dialogue, exact, mixing, overlap, pages, periods, perplexity, repeats, shards, simhash, toxicity
 
 N_SHARDS = 40
 #: Wanted shares of tokens by kind of document.
@@ -55,6 +55,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 4-word shingles."""
+    found = overlap.similar_groups(table(spark, folder, "documents"), shingle=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
 def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every document, and whether it is more likely toxic than not."""
     docs = table(spark, folder, "documents")
