@@ -11,9 +11,9 @@ few are dropped before their sets are compared exactly.
 
 A block that many sets share, say from a passage in all of them, brings no
 pairs forth.  Most sets have other blocks, by which their partners find them.
-Sets with too many common blocks to be sure of that form a crowd: they are
-dealt to tiles, and each pair of tiles is searched by one task, which compares
-whole sketches and skips sets that are already linked.
+Sets with too many common blocks to be sure of that form a crowd of their band.
+A crowd that is too large for one task is dealt to tiles, and each pair of tiles
+is searched by a task of its own; sets that are already linked are skipped.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import least_reachable
@@ -36,6 +36,8 @@ _U = np.uint64
 GROUP = 32
 #: Bytes of the sets in a tile of a crowd.
 TILE_BYTES = 32 << 20
+#: Bytes of text whose shingles are held at once; a longer text is held on its own.
+TEXT_BYTES = 8 << 20
 WORD_BYTES = np.ones(256, bool)
 """Everything but ASCII white space."""
 WORD_BYTES[[32, *range(9, 14)]] = False
@@ -156,6 +158,16 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+    begin = 0
+    while begin < len(batch):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + TEXT_BYTES, side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -167,7 +179,7 @@ def shingle_sets(texts: DataFrame, shingle: int, bands: Bands) -> DataFrame:
     counts, once a batch, the blocks that one in a hundred of its texts have.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in _slices(whole)):
             sets = Sets(batch.column(1), shingle)
             filled = np.flatnonzero(sets.sizes)
             keys, _, empty, below = sets.both_blocks(filled, bands)
@@ -190,10 +202,13 @@ def shared_blocks(texts: DataFrame, shingle: int, bands: Bands, crowded: np.ndar
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = Sets(batch.column(1), shingle)
-            _, first = np.unique(sets.nodes, return_index=True)
-            keys, owner, _, _ = sets.both_blocks(first[sets.sizes[first] > 0], bands)
-            nodes = sets.nodes[owner]
+            found = [(np.zeros(0, _U), np.zeros(0, _U))]
+            for some in _slices(batch):
+                sets = Sets(some.column(1), shingle)
+                _, first = np.unique(sets.nodes, return_index=True)
+                keys, owner, _, _ = sets.both_blocks(first[sets.sizes[first] > 0], bands)
+                found.append((keys, sets.nodes[owner]))
+            keys, nodes = (np.concatenate(column) for column in zip(*found))
             place = (np.where(np.isin(keys, crowded), nodes, keys >> _U(6)) % _U(parts)).astype(np.int64)
             yield from _packets([(0, part, _pack(keys[own], nodes[own])) for part, own in _split(place, parts)]).to_batches()
 
@@ -266,14 +281,15 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col:
     pairs = shared.where("b is not null").groupBy("band", "a", "b").agg(F.sum("blocks").alias("blocks"))
     pairs = pairs.join(end("a"), ["band", "a"]).join(end("b").drop("all"), ["band", "b"]).where(
         F.col("blocks") + F.least("unseen_a", "unseen_b") >= F.col("all") - differing(F.col("n_a"), F.col("n_b")))
-    pairs = saved(pairs.select("a", "b").distinct(), "pairs")
-    crowd = saved(places.where("hot").where(F.col("unseen") >= F.col("all") - differing(F.col("n"), F.floor(100 * F.col("n") / percent))).select(
-        "band", "node"), "crowd")
-
-    wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).unionAll(crowd.select("node")).distinct()
-    sets = saved(whole_sets(texts.join(wanted.join(nodes, "node").select("id").distinct(), "id", "left_semi"), shingle).join(
-        wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
-    links = similar_pairs(pairs, sets, percent).unionAll(links_in_crowds(crowd.join(sets, "node"), bands))
+    clusters = least_reachable(pairs.select("a", "b")).select(F.col("component").alias("crowd"), "node")
+    places = places.where("hot").where(F.col("unseen") >= F.col("all") - differing(F.col("n"), F.floor(100 * F.col("n") / percent)))
+    crowds = saved(clusters.unionAll(places.select(F.col("band").cast("long").alias("crowd"), "node")).distinct(), "crowds")
+
+    # Written first, so that Spark knows its size and moves the texts only if the list is long.
+    wanted = saved(nodes.join(crowds.select("node").distinct(), "node", "left_semi").select("id", F.col("node").alias("named")), "wanted")
+    chosen = whole_sets(texts.join(wanted, "id", "left_semi"), shingle)
+    sets = saved(chosen.join(wanted.select(F.col("named").alias("node")), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    links = links_in_crowds(crowds.join(sets, "node"), bands)
     ids = nodes.select("node", "id")
     edges = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     components = least_reachable(edges).withColumnRenamed("node", "id")
@@ -285,7 +301,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col:
 def whole_sets(texts: DataFrame, shingle: int) -> DataFrame:
     """(node, hashes) for every text with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in _slices(whole)):
             sets = Sets(batch.column(1), shingle)
             filled = np.flatnonzero(sets.sizes)
             found = [sets.hashes[a:a + n].tobytes() for a, n in zip(sets.begins[filled], sets.sizes[filled])]
@@ -294,24 +310,12 @@ def whole_sets(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(run, "node long, hashes binary")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = ([np.frombuffer(data, _U) for data in batch.column(i).to_pylist()] for i in (2, 3))
-            alike = [is_similar(x, y, percent) for x, y in zip(left, right)]
-            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
-
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
-
-
-def links_in_crowds(crowd: DataFrame, bands: Bands) -> DataFrame:
-    """Links (a, b) that connect the similar sets of each band's crowd (band, node, hashes)."""
-    tiles: Column = F.ceil(F.sum(F.length("hashes")) / TILE_BYTES).cast("int")
-    sized = crowd.join(F.broadcast(crowd.groupBy("band").agg(tiles.alias("tiles"))), "band")  # one row a band, of fewer than 70
-    dealt = sized.withColumn("tile", F.expr("cast(pmod(xxhash64(node), tiles) as int)")).withColumn(
-        "other", F.explode(F.expr("sequence(0, tiles - 1)")))
+def links_in_crowds(crowds: DataFrame, bands: Bands) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each crowd; ``crowds`` has (crowd, node, hashes)."""
+    sizes = crowds.select("crowd", F.length("hashes").alias("bytes")).groupBy("crowd").agg(
+        F.ceil(F.sum("bytes") / TILE_BYTES).cast("int").alias("tiles")).where("tiles > 1")
+    dealt = crowds.join(sizes, "crowd", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1))).withColumn(
+        "tile", F.expr("cast(pmod(xxhash64(node), tiles) as int)")).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
@@ -320,5 +324,5 @@ def links_in_crowds(crowd: DataFrame, bands: Bands) -> DataFrame:
         a, b = (np.array(side, np.int64) for side in zip(*links)) if links else (np.zeros(0, np.int64),) * 2
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    return dealt.select("band", "tile", "node", "hashes", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")).groupBy(
-        "band", "x", "y").applyInArrow(link, "a long, b long")
+    return dealt.select("crowd", "tile", "node", "hashes", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")).groupBy(
+        "crowd", "x", "y").applyInArrow(link, "a long, b long")
