@@ -5,7 +5,7 @@ validated request into a row of the model frame with the formulas that the
 models were trained on.  (``serving_features`` has the older serving formulas,
 which fill what a request lacks from what it has; saved models don't know
 their bands.)  ``score_requests_frame`` applies a saved pipeline, bands the probability against the model's tuned
-threshold, explains the linear model's log-odds per feature and adds the
+threshold, explains the model's log-odds per feature and adds the
 installment amount - all row-local, so batch and stream share the same plan
 with no shuffle.
 """
@@ -27,10 +27,15 @@ from ..operators.features import TRAINING_FEATURES
 from ..sources.schemas import (EDUCATION_LEVELS, EMPLOYMENT_TYPES, GENDERS, LOAN_TYPES, MARITAL_STATUSES,
                                REQUEST_EDUCATION_LEVELS)
 from . import preprocessing as prep
+from . import trees
 
 SECURED = ["Home", "Auto", "Gold"]
 
 
+#: Features of a loan that a scoring request has no field for.
+NOT_REQUESTED = ["city_tier", "verification_score", "total_accounts", "active_accounts", "active_account_ratio", "overdue_30_count",
+                 "overdue_60_count", "overdue_90_count", "delinquency_severity_score", "has_serious_delinquency", "enquiries_last_6m",
+                 "enquiry_velocity", "credit_history_length_months", "is_thin_file", "total_exposure_to_income", "loan_type_diversity"]
 #: Education levels of scoring requests that the loan book names differently.
 EDUCATION_IN_BOOK = {"Below Secondary": "Other", "Secondary": "High School", "Higher Secondary": "High School"}
 
@@ -40,7 +45,7 @@ def request_model_frame(valid: DataFrame) -> DataFrame:
 
     A request with the facts of a loan gets that loan's features.  What a request
     doesn't say (bureau counts, enquiries, verification, other loans' amounts) is
-    null, and the fitted preprocessing fills it as it does for loans.
+    null; ``with_usual_values`` fills it.  As in the loan book, ``dti_ratio`` is 1 at most.
     """
     col, unknown = F.col, lambda kind: F.lit(None).cast(kind)
     income, amount, term, rate = (col(c).cast("double") for c in ("annual_income", "loan_amount", "loan_term_months", "interest_rate"))
@@ -61,7 +66,7 @@ def request_model_frame(valid: DataFrame) -> DataFrame:
         "loan_amount": amount, "log_loan_amount": ln_at_least_one(amount),
         "term_bucket": bands.band("loan_term_months", bands.TERM_BUCKET, bands.TERM_BUCKET_DEFAULT),
         "interest_rate": rate, "rate_tier": bands.band(rate, bands.RATE_TIER, bands.RATE_TIER_DEFAULT), "emi_amount": emi,
-        "is_secured": canonical("loan_type", LOAN_TYPES).isin(SECURED), "dti_ratio": F.when(income > 0, emi / (income / 12.0)),
+        "is_secured": canonical("loan_type", LOAN_TYPES).isin(SECURED), "dti_ratio": F.when(income > 0, F.round(F.least(emi / (income / 12.0), F.lit(1.0)), 4)),
         "emi_to_income_ratio": F.when(income > 0, emi / (income / 12.0)), "loan_to_income_ratio": F.when(income > 0, amount / income),
         "interest_to_principal_ratio": F.when(amount > 0, interest / amount).otherwise(F.lit(0.0)),
         "total_loans": (col("existing_loans") + 1).cast("bigint"),
@@ -72,6 +77,17 @@ def request_model_frame(valid: DataFrame) -> DataFrame:
         *[(made[c] if c in made else col(c) if c in given else unknown("double")).alias(c) for c in TRAINING_FEATURES])
 
 
+def with_usual_values(asked: DataFrame, model: PipelineModel) -> DataFrame:
+    """Fill what no request states with the values that the model's preprocessing learned for it.
+
+    In the loans that a model learned from, a missing bureau record is a fact of
+    its own.  That requests have no field for it is none, so its flag stays down.
+    """
+    never_said = [f.name for f in asked.schema if f.name in NOT_REQUESTED]
+    fill = {c: v for stage in model.stages if isinstance(stage, prep.MedianImputerModel) for c, v in stage._state()["fill"].items()}
+    return asked.withColumns({c: F.lit(float(fill[c])) for c in never_said if fill.get(c) is not None})
+
+
 def encoded_serving_features(valid: DataFrame) -> DataFrame:
     """The 66 numeric model columns of validated requests: serving formulas, bands as zero-based codes
     (an unknown education counts as Bachelor), one-hot categories, and missing flags, which are 0 since defaults are filled."""
@@ -144,14 +160,21 @@ def serving_features(valid: DataFrame) -> DataFrame:
     )
 
 
-def _linear_reason_codes(model: PipelineModel, n: int) -> Column:
-    """Top ``n`` per-feature log-odds contributions of a linear model (scaled space, relative to the
-    training mean, which standard scaling puts at zero)."""
-    clf = model.stages[-1]
-    names = prep.matrix_columns(model)
-    coef = [float(c) for c in clf.coefficients.toArray()]
+def feature_contributions(model: PipelineModel) -> tuple[Column, float]:
+    """What each column of the matrix adds to the log-odds of a row, and the value that all of it is added to.
+
+    For a linear model that value is the log-odds of a row of means, which standard
+    scaling puts at zero; for boosted trees it is their mean over the training rows.
+    """
+    classifier, names = model.stages[-1], prep.matrix_columns(model)
+    if not hasattr(classifier, "coefficients"):
+        return trees.contributions(classifier, names, prep.FEATURES_VECTOR)
     values = vector_to_array(F.col(prep.FEATURES_VECTOR))
-    contributions = F.array(*[F.lit(c) * values[i] for i, c in enumerate(coef)])
+    return F.array(*[F.lit(float(c)) * values[i] for i, c in enumerate(classifier.coefficients.toArray())]), float(classifier.intercept)
+
+
+def _reason_codes(names: list[str], contributions: Column, n: int) -> Column:
+    """The ``n`` largest contributions to a row's log-odds."""
     items = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(nm).alias("feature"), contributions[i].alias("c"))
                       for i, nm in enumerate(names)])
     m = F.array_max(F.transform(items, lambda x: F.abs(x["c"])))
@@ -170,13 +193,12 @@ def _linear_reason_codes(model: PipelineModel, n: int) -> Column:
 def score_requests_frame(valid: DataFrame, model: PipelineModel, threshold: float = 0.5,
                          version: str | None = None, model_name: str | None = None, n_reasons: int = 5) -> DataFrame:
     """Score validated requests: probability, band relative to ``threshold``, reasons and installment."""
-    scored = model.transform(request_model_frame(valid))
+    scored = model.transform(with_usual_values(request_model_frame(valid), model))
+    scored = scored.withColumn("_contributions", feature_contributions(model)[0])
     p = vector_to_array(F.col("probability"))[1]
     t = F.lit(float(threshold))
     band = _band_struct(p, 0.4 * t, t)
-    reasons = (_linear_reason_codes(model, n_reasons) if hasattr(model.stages[-1], "coefficients")
-               else F.array().cast("array<struct<feature:string,display_name:string,shap_value:double,"
-                                   "direction:string,impact_pct:double>>"))
+    reasons = _reason_codes(prep.matrix_columns(model), F.col("_contributions"), n_reasons)
     return scored.select(
         F.col("loan_id").alias("application_id"),
         F.round(p * 100.0, 2).alias("probability"), F.round(p, 6).alias("probability_raw"),

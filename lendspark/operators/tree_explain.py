@@ -41,6 +41,12 @@ def _leaves(nodes: list) -> list[tuple[float, dict[str, tuple[float, list]]]]:
     return found
 
 
+def leaves_and_base(nodes: list) -> tuple[list, float]:
+    """What ``contributions`` needs of a model, and the model's mean over its training rows."""
+    leaves = _leaves(nodes)
+    return leaves, float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in leaves))
+
+
 def _passes(values: np.ndarray, splits: list) -> np.ndarray:
     """1 where a value takes the path at every split."""
     missing, passed = np.isnan(values), np.ones(len(values), bool)
@@ -79,8 +85,7 @@ def tree_shap(frame: DataFrame, trees: DataFrame, key: str = "loan_id") -> DataF
     if len(nodes) > MOST_NODES:
         raise ValueError(f"the model has more than {MOST_NODES} nodes")
     features = sorted({n.feature for n in nodes if n.feature})
-    leaves = _leaves(nodes)
-    base = float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in leaves))
+    leaves, base = leaves_and_base(nodes)
     shared = frame.sparkSession.sparkContext.broadcast(leaves)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

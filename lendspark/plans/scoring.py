@@ -6,9 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import emi, sigmoid
 from ..models import preprocessing as prep
 from ..models import serving
-from ..operators import explain, requests
+from ..operators import explain, requests, tree_explain
 from ..operators.registry import version_number
 from ..sources.tables import LendingTables
 from . import modelling
@@ -32,6 +33,25 @@ def score_applications(spark: SparkSession, base_dir: str, family: str = "logist
                                         row["version"], row["model_name"])
 
 
+def explain_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feature adds to the log-odds of every valid request under the saved tree model.
+
+    A request has no bureau record: it counts as one enquiry and no overdue
+    accounts, and its credit history is as long as its employment.
+    """
+    col = F.col
+    installment = emi("loan_amount", "interest_rate", "loan_term_months")
+    stated = {c: col(c) for c in ("age", "annual_income", "credit_score", "loan_amount", "loan_term_months", "interest_rate")} | {
+        "dti_ratio": F.round(F.least(installment / (col("annual_income").cast("double") / 12), F.lit(1.0)), 4),
+        "total_loans": col("existing_loans"), "enquiries_last_6m": F.lit(1), "credit_history_length_months": F.floor(12 * col("employment_years")),
+        **{f"overdue_{days}_count": F.lit(0) for days in (30, 60, 90)}}
+    trees = LendingTables(spark, base_dir).model_trees
+    used = [r.feature for r in trees.where("feature <> ''").select("feature").distinct().collect()]
+    facts = _valid_requests(spark, base_dir).select("application_id", *[stated.get(c, F.lit(None).cast("double")).alias(c) for c in used])
+    return tree_explain.tree_shap(facts, trees, key="application_id").select(
+        "application_id", "feature", "value", F.round("contribution", 6).alias("contribution"), sigmoid("log_odds").alias("probability"))
+
+
 def resolve_version(versions: DataFrame, version: str | None = None):
     """Registry row of ``version``, or of the greatest version number."""
     df = versions.withColumn("_n", version_number()).where(F.col("_n").isNotNull())

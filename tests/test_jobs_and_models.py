@@ -87,9 +87,10 @@ def test_request_and_loan_with_the_same_facts_get_the_same_features(spark):
                                         "current_balance": Decimal("45.00")}),
         rows_of(spark, LOAN_APPLICATIONS, {"loan_id": 1, "customer_id": 1, "loan_amount": Decimal("500000.00"), "loan_term_months": 60,
                                            "interest_rate": Decimal("12.00"), "emi_amount": Decimal(str(round(emi, 2))), "loan_type": "Home",
+                                           "dti_ratio": Decimal(str(round(emi / 100_000, 4))),
                                            "is_secured": True, "application_date": dt.date(2024, 1, 1)}), labelled_only=False)
     asked, loan = (prep.OrdinalEncoder().transform(df).first().asDict() for df in (asked, loan))
-    unsaid = {"loan_id", "credit_id", "is_default", "dti_ratio"}
+    unsaid = {"loan_id", "credit_id", "is_default"}
     for name, value in asked.items():
         if value is not None and name not in unsaid:
             assert loan[name] == (pytest.approx(value, rel=1e-4) if isinstance(value, float) else value), name
