@@ -8,13 +8,16 @@ or the warehouse) unless an output folder is given.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (borrowers as borrower_ops, cohorts, conform, decisions, drift, explain, features, history,
                          metrics, profile, registry, repayment, requests, scorecards, tree_explain, validation)
 from ..session import ensure_checkpoint_dir, output_folder
-from ..sources.schemas import KEYS, LENDING_TABLES
+from ..sources import text_files
+from ..sources.schemas import KEYS, LENDING_TABLES, SCHEMAS
 from ..sources.tables import LendingTables
 
 
@@ -37,6 +40,31 @@ def ingest_lending_tables(spark: SparkSession, base_dir: str, out_dir: str | Non
     return conform.ingest_lending_tables(spark, base_dir, _out(spark, base_dir, "curated", out_dir))
 
 
+def exchange_csv_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the four raw tables over as text files and take them back; the loans as read.
+
+    ``<out_dir>/text/<table>`` has the files, ``<out_dir>/read/<table>`` what
+    was read, and ``<out_dir>/broken`` the text of records that fit no table.
+    """
+    target = _out(spark, base_dir, "exchange", out_dir)
+    for name, table in _lending(_tables(spark, base_dir)).items():
+        text_files.write_csv(table, f"{target}/text/{name}")
+    return read_csv_tables(spark, f"{target}/text", target)["loan_applications"]
+
+
+def read_csv_tables(spark: SparkSession, text_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """The tables that text files below ``text_dir`` hold, by name; broken records go to ``<out_dir>/broken``."""
+    tables, broken = {}, []
+    for name in LENDING_TABLES:
+        text_files.read_csv(spark, f"{text_dir}/{name}", SCHEMAS[name]).write.mode("overwrite").parquet(f"{out_dir}/read/{name}")
+        records = spark.read.parquet(f"{out_dir}/read/{name}")
+        aside = F.col(text_files.BROKEN)
+        tables[name] = records.where(aside.isNull()).drop(text_files.BROKEN)
+        broken.append(records.where(aside.isNotNull()).select(F.lit(name).alias("table"), aside.alias("record")))
+    reduce(DataFrame.unionAll, broken).write.mode("overwrite").parquet(f"{out_dir}/broken")
+    return tables
+
+
 def validate_lending_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Broken rules per row; quarantined and clean rows are written below ``out_dir``."""
     tables = _lending(_tables(spark, base_dir))
