@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.bands import ORDINAL_ORDERS
 from ..functions.hashing import hash_order_key
+from ..functions.quantiles import exact_quantiles
 from ..functions.ranking import positions
 
 ID_COLUMNS = ["loan_id", "credit_id"]
@@ -186,11 +187,12 @@ class MedianImputer(_StateEstimator):
         if not cols:
             return {"fill": {}, "nulls": {}}
         err = self.getOrDefault(self.relativeError)
-        med = (lambda c: F.median(F.col(c).cast("double"))) if not err else \
-            (lambda c: F.percentile_approx(F.col(c).cast("double"), 0.5, int(1 / err)))
-        row = df.agg(*[med(c).alias(c) for c in cols],
-                     *[F.count_if(F.col(c).isNull()).alias(f"{c}__nulls") for c in cols]).first()
-        return {"fill": {c: row[c] for c in cols}, "nulls": {c: int(row[f"{c}__nulls"]) for c in cols}}
+        row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+        if err:
+            medians = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, int(1 / err)).alias(c) for c in cols]).first().asDict()
+        else:
+            medians = {c: found and found[0] for c, found in exact_quantiles(df, cols, [0.5]).items()}
+        return {"fill": medians, "nulls": {c: int(row[c]) for c in cols}}
 
 
 class ModeImputerModel(_StateModel):
@@ -322,7 +324,7 @@ class RobustScalerIQR(_StateEstimator):
     def _statistics(self, df, cols):
         if not cols:
             return {"params": {}, "stats": {}}
-        row = df.agg(*[F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in cols]).first()
+        row = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
         stats = {}
         for c in cols:
             q1, med, q3 = row[c] or (None, None, None)

@@ -62,10 +62,15 @@ def behaviour_aggregates() -> list:
 
 def repayment_behaviour(repayments: DataFrame) -> DataFrame:
     """One row per (loan, customer): counts, shares, DPD statistics, amounts and recency."""
-    agg = by_loan(repayments).groupBy("loan_id", "customer_id").agg(*behaviour_aggregates())
+    return by_loan(repayments).groupBy("loan_id", "customer_id").agg(*behaviour_aggregates()).select(
+        "loan_id", "customer_id", *_behaviour_columns())
+
+
+def _behaviour_columns() -> list:
+    """The features that follow from ``behaviour_aggregates``."""
     total = F.col("total_installments_due")
-    return agg.select(
-        "loan_id", "customer_id", "total_installments_due", "installments_paid", "late_payment_count",
+    return [
+        "total_installments_due", "installments_paid", "late_payment_count",
         "partial_payment_count", "missed_payment_count", "auto_debit_count",
         F.round(F.col("late_payment_count") / total, 4).alias("late_payment_ratio"),
         F.round(F.col("partial_payment_count") / total, 4).alias("partial_payment_ratio"),
@@ -79,14 +84,18 @@ def repayment_behaviour(repayments: DataFrame) -> DataFrame:
         F.round(F.col("_total_paid").cast("double"), 2).alias("total_amount_paid"),
         F.round("_pay_ratio", 4).alias("avg_payment_to_due_ratio"),
         "last_payment_date", "first_late_date", "last_late_date",
-    )
+    ]
 
 
 def recent_repayment_windows(repayments: DataFrame, windows=(3, 6, 12)) -> DataFrame:
     """Mean DPD and late counts over each loan's last 3, 6 and 12 paid installments, and the trend."""
     paid = by_loan(repayments.where(F.col("payment_date").isNotNull()))
     w = Window.partitionBy("loan_id", "customer_id").orderBy(F.desc("installment_number"), F.desc("repayment_id"))
-    ranked = paid.withColumn("_rank", F.row_number().over(w))
+    return paid.withColumn("_rank", F.row_number().over(w)).groupBy("loan_id", "customer_id").agg(*_recent_aggregates(windows))
+
+
+def _recent_aggregates(windows) -> list:
+    """Means and counts over the newest paid installments, which have ranks from 1 on in ``_rank``."""
     rank, dpd = F.col("_rank"), F.col("days_past_due")
     aggs = []
     for k in windows:
@@ -94,7 +103,7 @@ def recent_repayment_windows(repayments: DataFrame, windows=(3, 6, 12)) -> DataF
         aggs.append(F.count_if((rank <= k) & F.col("is_late")).alias(f"late_count_last_{k}"))
     aggs.append(F.round(F.avg(F.when(rank <= 3, dpd)) - F.avg(F.when(rank.between(4, 6), dpd)), 2)
                 .alias("dpd_trend_3v6"))
-    return ranked.groupBy("loan_id", "customer_id").agg(*aggs)
+    return aggs
 
 
 def longest_late_streak(repayments: DataFrame) -> DataFrame:
@@ -109,6 +118,30 @@ def longest_late_streak(repayments: DataFrame) -> DataFrame:
                        (-F.col("_b._neg_start")).cast("int").alias("streak_start"))
 
 
+def repayment_features(repayments: DataFrame, windows=(3, 6, 12)) -> DataFrame:
+    """Behaviour, recent windows and the longest late streak together, with one shuffle of the installments.
+
+    The columns are those of ``repayment_behaviour``, ``recent_repayment_windows``
+    and ``longest_late_streak`` (without its start), joined by loan: recent
+    figures are null without a paid installment, the streak without a late one.
+    """
+    paid = F.col("payment_date").isNotNull()
+    newest = Window.partitionBy("loan_id", "customer_id", paid).orderBy(F.desc("installment_number"), F.desc("repayment_id"))
+    late = Window.partitionBy("loan_id", "is_late").orderBy("installment_number")
+    streak = Window.partitionBy("loan_id", "is_late", "_island").orderBy("installment_number")
+    # Numbers that follow each other keep their distance to their dense rank.
+    rows = by_loan(repayments).withColumns({
+        "_rank": F.when(paid, F.row_number().over(newest)),
+        "_island": F.col("installment_number") - F.dense_rank().over(late)}).withColumn(
+        "_streak", F.when(F.col("is_late"), F.dense_rank().over(streak)))
+    recent = _recent_aggregates(windows)
+    names = [*[f"{what}_last_{k}" for k in windows for what in ("avg_dpd", "late_count")], "dpd_trend_3v6"]
+    found = rows.groupBy("loan_id", "customer_id").agg(*behaviour_aggregates(), *recent, F.max("_rank").alias("_paid"), F.max("_streak").alias("_streak"))
+    longest = F.max("_streak").over(Window.partitionBy("loan_id")).cast("bigint")
+    return found.select("loan_id", "customer_id", *_behaviour_columns(), *[F.when(F.col("_paid").isNotNull(), F.col(c)).alias(c) for c in names],
+                        longest.alias("max_consecutive_late_payments"))
+
+
 def repayment_status_check(repayments: DataFrame) -> DataFrame:
     """Installments whose late, partial or payment-date fields disagree with the payment facts.
 
