@@ -23,6 +23,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics
 from . import preprocessing as prep
+from .search_record import SearchRecord, fingerprint
 
 #: Most optimiser steps of one logistic fit.
 MAX_ITERATIONS = 1000
@@ -139,9 +141,12 @@ def _auc_evaluator() -> BinaryClassificationEvaluator:
 
 
 def random_search_cv(family: str, matrix: DataFrame, folds: DataFrame, n_candidates: int | None = None,
-                     seed: int = 42, parallelism: int = 8) -> tuple[list[dict], dict]:
+                     seed: int = 42, parallelism: int = 8, record_dir: str | None = None) -> tuple[list[dict], dict]:
     """Score sampled candidates by mean 5-fold validation (and training) AUC.
 
+    With ``record_dir``, every finished fit is recorded there, and a search that
+    broke off takes over what it had finished on the same rows.
+
     ``matrix`` holds ``loan_id``, the label and ``features``; ``folds`` maps
     ``loan_id`` to ``fold``.  Returns the candidate rows (ranked) and the best
     parameters.
@@ -151,16 +156,23 @@ def random_search_cv(family: str, matrix: DataFrame, folds: DataFrame, n_candida
     data = sized_for_fitting(matrix.join(folds.select("loan_id", "fold"), "loan_id", "inner"))
     k = data.agg(F.max("fold")).first()[0] + 1
 
+    record = record_dir and SearchRecord(data.sparkSession, record_dir, f"{family}-{seed}-{fingerprint(data, prep.FEATURES_VECTOR, 'loan_id', prep.LABEL, 'fold')}")
+
     def score_fold(job):
         i, params, f = job
-        model = fit_classifier(family, params, data.where(F.col("fold") != f), seed)
-        evaluator = _auc_evaluator()
-        return (i, evaluator.evaluate(model.transform(data.where(F.col("fold") == f))),
-                evaluator.evaluate(model.transform(data.where(F.col("fold") != f))))
+        found = record and record.get(params, f)
+        if not found:
+            model = fit_classifier(family, params, data.where(F.col("fold") != f), seed)
+            found = tuple(_auc_evaluator().evaluate(model.transform(data.where(rows))) for rows in (F.col("fold") == f, F.col("fold") != f))
+            if record:
+                record.add(params, f, *found)
+        return i, *found
     jobs = [(i, params, f) for i, params in enumerate(cands) for f in range(k)]
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(score_fold, jobs))
+        if record:
+            record.finish()
     finally:
         data.unpersist()
     rows = []
@@ -212,14 +224,14 @@ def split_frames(frame: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame
 
 
 def train_family(family: str, train: DataFrame, folds: DataFrame, n_candidates: int | None = None,
-                 seed: int = 42, parallelism: int = 8) -> TrainedFamily:
+                 seed: int = 42, parallelism: int = 8, record_dir: str | None = None) -> TrainedFamily:
     """Fit preprocessing on ``train``, search the family's grid, refit the best on all training rows."""
     started = time.time()
     fam = FAMILIES[family]
     pre = prep.preprocessing_pipeline(train, scaled=fam.scaled).fit(train)
     matrix = sized_for_fitting(pre.transform(train).select("loan_id", prep.LABEL, prep.FEATURES_VECTOR))
     try:
-        candidates, best = random_search_cv(family, matrix, folds, n_candidates, seed, parallelism)
+        candidates, best = random_search_cv(family, matrix, folds, n_candidates, seed, parallelism, record_dir)
         classifier = fit_classifier(family, best, matrix, seed)
     finally:
         matrix.unpersist()
@@ -229,6 +241,20 @@ def train_family(family: str, train: DataFrame, folds: DataFrame, n_candidates:
                          prep.matrix_columns(pre))
 
 
+def out_of_fold_scores(trained: TrainedFamily, train: DataFrame, folds: DataFrame, seed: int = 42) -> DataFrame:
+    """Default probability of every training loan under the chosen parameters, fitted without the loan's fold."""
+    matrix = PipelineModel(stages=trained.model.stages[:-1]).transform(train).select("loan_id", prep.LABEL, prep.FEATURES_VECTOR)
+    data = sized_for_fitting(matrix.join(folds.select("loan_id", "fold"), "loan_id"))
+    try:
+        models = {r.fold: fit_classifier(trained.family, trained.params, data.where(F.col("fold") != r.fold), seed)
+                  for r in data.select("fold").distinct().collect()}
+        scored = [model.transform(data.where(F.col("fold") == fold)).select(
+            "loan_id", prep.LABEL, vector_to_array(F.col("probability"))[1].alias("probability")) for fold, model in models.items()]
+        return reduce(DataFrame.unionAll, scored).checkpoint(eager=True)
+    finally:
+        data.unpersist()
+
+
 def train_on_frame(frame: DataFrame, family: str, candidates: int | None, seed: int = 42,
                    parallelism: int = 8) -> tuple[TrainedFamily, DataFrame, dict]:
     """Split a stored model frame, search and refit on its training rows, and score and judge the test rows."""

@@ -191,6 +191,11 @@ def align_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Training -------------------------------------------------------------------------
 
+def _fits(spark: SparkSession, base_dir: str) -> str:
+    """Where searches record their finished fits."""
+    return f"{output_folder(spark, base_dir)}/tuning/fits"
+
+
 def train_and_register(spark: SparkSession, base_dir: str, family: str, candidates: int | None = None,
                        parallelism: int = 8):
     """Search, refit, evaluate on the test split, then save and register the model."""
@@ -198,10 +203,11 @@ def train_and_register(spark: SparkSession, base_dir: str, family: str, candidat
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
-    trained = tr.train_family(family, train, folds, candidates, SEED, parallelism)
+    trained = tr.train_family(family, train, folds, candidates, SEED, parallelism, _fits(spark, base_dir))
     scored = tr.score_frame(trained.model, test)
     evaluation = tr.evaluate(scored, family).withColumn("cv_auc", F.lit(trained.cv_auc)).first().asDict()
-    sweep, summary = decisions.threshold_report(metrics.labelled_scores(scored))
+    # The cut-off is chosen on training loans, so that the test loans judge a finished model.
+    _, summary = decisions.threshold_report(metrics.labelled_scores(tr.out_of_fold_scores(trained, train, folds, SEED)))
     threshold = summary.first()["optimal_threshold"]
     metric_values = {k: evaluation[k] for k in ("auc_roc", "auc_pr", "ks_statistic", "gini", "f1_score", "cv_auc",
                                                 "accuracy", "precision", "recall")}
@@ -302,7 +308,7 @@ def random_search_cv(spark: SparkSession, base_dir: str, family: str = "logistic
     split = split_model_frame(spark, base_dir)
     train = split.where(F.col("split") == "train").drop("split")
     folds = prep.stratified_folds(train.select("loan_id", prep.LABEL), seed=SEED).checkpoint(eager=True)
-    trained = tr.train_family(family, train, folds, candidates, SEED)
+    trained = tr.train_family(family, train, folds, candidates, SEED, record_dir=_fits(spark, base_dir))
     report = tr.candidates_frame(spark, trained)
     target = f"{output_folder(spark, base_dir)}/tuning/{family}"
     report.withColumn("tuning_seconds", F.lit(trained.seconds)).coalesce(1).write.mode("overwrite").json(target)
