@@ -142,6 +142,34 @@ def repayment_features(repayments: DataFrame, windows=(3, 6, 12)) -> DataFrame:
                         longest.alias("max_consecutive_late_payments"))
 
 
+def settle_installments(repayments: DataFrame) -> DataFrame:
+    """When each installment was settled if a loan's money goes to its oldest dues first, and what is still owed.
+
+    Dues and receipts of a loan are put on one scale, the money owed and received
+    so far: an installment is settled by the first receipt at or above its own
+    mark.  Null and negative amounts count as 0, money without a date not at all.
+    """
+    money = lambda c: F.greatest(F.coalesce(F.col(c), F.lit(0).cast("decimal(10,2)")), F.lit(0).cast("decimal(10,2)"))
+    dated = F.col("payment_date").isNotNull()
+    loan = Window.partitionBy("loan_id")
+    rows = by_loan(repayments.select("repayment_id", "loan_id", "installment_number", "due_date", "payment_date", money("amount_due").alias("due"),
+                                     F.when(dated, money("amount_paid")).otherwise(F.lit(0).cast("decimal(10,2)")).alias("paid")))
+    marked = rows.withColumns({
+        "owed": F.sum("due").over(loan.orderBy("due_date", "installment_number", "repayment_id").rowsBetween(Window.unboundedPreceding, 0)),
+        "received": F.sum("paid").over(loan.orderBy("payment_date")),
+        "all_received": F.sum("paid").over(loan)})
+    on_scale = marked.withColumn("is_receipt", F.explode(F.when(dated, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    mark = F.when(F.col("is_receipt"), F.col("received")).otherwise(F.col("owed"))
+    receipt = F.when(F.col("is_receipt"), F.col("payment_date"))
+    downwards = loan.orderBy(mark.desc(), F.desc("is_receipt"), receipt.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    settled = on_scale.withColumn("settled_on", F.last(receipt, ignorenulls=True).over(downwards)).where(~F.col("is_receipt"))
+    short = F.greatest(F.least(F.col("due"), F.col("owed") - F.col("all_received")), F.lit(0))
+    return settled.select(
+        "repayment_id", "loan_id", "installment_number", "due_date", "settled_on",
+        F.when(F.col("settled_on").isNotNull(), F.greatest(F.datediff("settled_on", "due_date"), F.lit(0))).alias("days_late"),
+        short.cast("decimal(10,2)").alias("shortfall"))
+
+
 def repayment_status_check(repayments: DataFrame) -> DataFrame:
     """Installments whose late, partial or payment-date fields disagree with the payment facts.
 

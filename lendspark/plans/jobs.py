@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (borrowers as borrower_ops, cohorts, conform, decisions, drift, explain, features, history,
+from ..operators import (borrowers as borrower_ops, cohorts, conform, decisions, drift, explain, fairness, features, history,
                          metrics, profile, registry, repayment, requests, scorecards, tree_explain, validation)
 from ..session import ensure_checkpoint_dir, output_folder
 from ..sources import text_files
@@ -217,6 +217,20 @@ def _logit(t: LendingTables) -> DataFrame:
     return scorecards.logit_scorecard(t.borrowers, t.bureau_reports, t.loan_applications)
 
 
+def fair_lending_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return fairness.fair_lending_audit(t.borrowers, t.bureau_reports, t.loan_applications)
+
+
+def measure_error_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return decisions.measure_error_costs(t.loan_applications, _logit(t), t.repayment_history)
+
+
+def settle_installments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repayment.settle_installments(_tables(spark, base_dir).repayment_history)
+
+
 def logit_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return _logit(_tables(spark, base_dir))
 
