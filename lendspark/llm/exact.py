@@ -131,9 +131,9 @@ def duplicates(docs: DataFrame, in_history, id_col: str = "doc_id", text_col: st
     rows = saved(docs.select(F.col(id_col).cast("long").alias("id"),
                              F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest")), "digests")
     history = saved(grouped_digests(rows.where(in_history)), "history")
-    parts = 1 + history.count() // PART_DIGESTS
+    new = saved(grouped_digests(rows.where(~F.coalesce(in_history, F.lit(False)))), "new-digests")
+    parts = 1 + max(history.count(), new.count()) // PART_DIGESTS
     index = saved(build_index(history, parts), "index")
-    new = grouped_digests(rows.where(~F.coalesce(in_history, F.lit(False))))
     groups = saved(look_up(index, new, parts), "groups")
     return rows.join(groups, "digest").select(
         "id", F.col("winner").alias("keep_id"), F.col("size").alias("group_size"),
