@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lendspark.operators import repayment
 from lendspark.sources.tables import read_table
 
@@ -22,10 +24,11 @@ def test_installments_are_shuffled_once(spark, book):
 
 def test_streak_of_installments_delivered_twice(spark):
     # Made-up installments: all but number 3 are late; the last one was delivered twice and never paid.
-    rows = [f"({n}, 1, 9, {n}, {'null' if n == 6 else f'date(~2024-0{n}-20~)'}, date(~2024-0{n}-10~), 10.0, {0 if n == 6 else 10}.0, "
-            f"{0 if n == 3 else 10}, {n != 3}, false, ~UPI~)".replace("~", "'") for n in (1, 2, 3, 4, 5, 6, 6)]
-    history = spark.sql(f"select * from values {', '.join(rows)} as t(repayment_id, loan_id, customer_id, installment_number, payment_date, due_date, "
-                        "amount_due, amount_paid, days_past_due, is_late, is_partial, payment_method)")
+    history = spark.range(1, 8).select(F.least("id", F.lit(6)).cast("int").alias("installment_number")).selectExpr(
+        "cast(installment_number as long) repayment_id", "1L loan_id", "9L customer_id", "installment_number",
+        "make_date(2024, installment_number, 10) due_date", "if(installment_number = 6, null, make_date(2024, installment_number, 20)) payment_date",
+        "10.0bd amount_due", "if(installment_number = 6, 0.0bd, 10.0bd) amount_paid", "if(installment_number = 3, 0, 10) days_past_due",
+        "installment_number <> 3 is_late", "false is_partial", "'UPI' payment_method")
     found = repayment.repayment_features(history).first()
     assert (found.total_installments_due, found.max_consecutive_late_payments, found.late_count_last_3, found.late_count_last_6) == (6, 3, 2, 4)
     assert (found.missed_payment_count, found.last_payment_date, found.avg_dpd_last_3) == (1, dt.date(2024, 5, 20), 6.67)
