@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from .scratch import saved
 
-_MARKS = r"^[ \t]*(?:>[ \t]*)+"
+_MARKS = "> \t"
 
 
 def _lines(text: Column) -> Column:
-    """(level, line without its quote signs) for each line that has letters or digits."""
-    def parse(line: Column) -> Column:
-        signs = F.regexp_extract(line, _MARKS, 0)
-        return F.struct((F.length(signs) - F.length(F.replace(signs, F.lit(">"), F.lit("")))).alias("level"),
-                        F.regexp_replace(line, _MARKS, "").alias("line"))
+    """For each line how deep it is quoted, the hash of its words, and the line itself if it is no quote."""
+    def parse(both: Column) -> Column:
+        marks = both.line.substr(F.lit(1), F.length(both.line) - F.length(both.bare))
+        level = F.length(F.translate(marks, " \t", ""))
+        return F.struct(level.alias("level"), _key(both.bare).alias("key"), both.line.alias("line"))
 
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
+    # Each step names its result once: expressions inside a transform are evaluated as often as they are written.
+    split = F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(line.alias("line"), F.ltrim(line, F.lit(_MARKS)).alias("bare")))
+    return F.transform(F.transform(split, parse), lambda l: F.struct(l.level.alias("level"), l.key.alias("key"), F.when(l.level == 0, l.line).alias("line")))
 
 
 def _key(line: Column) -> Column:
@@ -32,10 +34,9 @@ def _key(line: Column) -> Column:
 
 
 def replies(messages: DataFrame) -> DataFrame:
-    """(id, parent) for messages that quote an earlier one; ``messages`` has (id, pair, lines)."""
-    lines = messages.select("id", "pair", F.explode("lines").alias("l")).select(
-        "id", "pair", "l.level", _key(F.col("l.line")).alias("key")).where(F.col("key") != _key(F.lit("")))
-    lines = lines.groupBy("pair", "key", "id", "level").count()
+    """(id, parent) for messages that quote an earlier one; ``messages`` has (id, pair, lines: levels and keys)."""
+    lines = messages.select("id", "pair", F.explode("lines").alias("l")).select("id", "pair", "l.level", "l.key")
+    lines = lines.where(F.col("key") != _key(F.lit(""))).repartition("pair", "key").groupBy("pair", "key", "id", "level").count()
     earlier = Window.partitionBy("pair", "key").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     own = F.when(F.col("level") == 0, F.col("id"))
     found = lines.withColumn("parent", F.max(own).over(earlier)).where("level > 0 and parent is not null")
@@ -65,11 +66,14 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sender_col: s
     parties count as empty; of rows that repeat an id, one is taken.
     """
     party = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(
-        F.min(F.struct(party(sender_col).alias("sender"), party(recipient_col).alias("recipient"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))).alias("m"))
-    parsed = rows.select("id", "m.sender", F.xxhash64(F.least("m.sender", "m.recipient"), F.greatest("m.sender", "m.recipient")).alias("pair"),
-                         _lines(F.col("m.text")).alias("lines"))
-    own = F.array_join(F.transform(F.filter("lines", lambda l: l.level == 0), lambda l: l.line), "\n")
-    return parsed.select("id", "sender", F.trim(F.regexp_replace(own, r"\s+$", "")).alias("text")).join(roots(replies(parsed)), "id", "left").select(
+    # Of a quote only hashes travel on: mail that quotes all before it is many times larger than what it says.
+    read = messages.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), party(sender_col).alias("sender"), party(recipient_col).alias("recipient"), _lines(F.col(text_col)).alias("lines"))
+    own = F.array_join(F.transform("lines", lambda l: l.line), "\n")
+    compact = F.struct("sender", "recipient", F.trim(F.regexp_replace(own, r"\s+$", "")).alias("text"),
+                       F.transform("lines", lambda l: F.struct(l.level.alias("level"), l.key.alias("key"))).alias("lines"))
+    parsed = saved(read.groupBy("id").agg(F.min(compact).alias("m")).select(
+        "id", "m.sender", F.xxhash64(F.least("m.sender", "m.recipient"), F.greatest("m.sender", "m.recipient")).alias("pair"),
+        "m.text", "m.lines"), "messages")
+    return parsed.select("id", "sender", "text").join(roots(replies(parsed)), "id", "left").select(
         F.coalesce("root", "id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"), F.col("id").alias("message_id"), "sender", "text")
