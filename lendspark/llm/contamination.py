@@ -3,10 +3,12 @@
 Each document is compared with an item through windows as long as the item.  A
 window counts when its word shingles and the item's, with repeats as weights,
 have a similarity (shared over joint weight) of at least the threshold.  Such a
-window shares most of its shingles with the item, so only windows around a
-shared shingle get a SimHash fingerprint; fingerprints look up the items of
-their length through a multi-index over eight bit ranges, which finds every one
-within the radius; and the candidates are verified exactly.
+window lacks few of the item's shingles, so it holds one of the item's rarest,
+of which one more are filed than may be lacking; phrases that many items have in
+common are not among them.  Only windows around a filed shingle get a SimHash
+fingerprint; fingerprints look up the items of their length through a
+multi-index over eight bit ranges, which finds every one within the radius; and
+the candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,16 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
     return 2 * np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) - 1
 
 
+def _rarest(items: list[np.ndarray], threshold: float) -> list[np.ndarray]:
+    """Of each item the shingles that fewest items have, just so many that a similar window has one of them."""
+    known, uses = np.unique(np.concatenate([np.unique(own) for own in items]), return_counts=True)
+    filed = []
+    for own in items:
+        rare_first = np.lexsort([own, uses[np.searchsorted(known, own)]])
+        filed.append(own[rare_first[:len(own) + 1 - ceil(threshold * len(own) - 1e-9)]])
+    return filed
+
+
 class SameLength:
     """Items with the same number of shingles, found by fingerprint."""
 
@@ -74,7 +87,7 @@ class SameLength:
 class ItemIndex:
     """Items by shingle length (shorter than asked only for items with fewer words) and number of shingles."""
 
-    def __init__(self, items: list[tuple[int, str | None]], shingle: int):
+    def __init__(self, items: list[tuple[int, str | None]], shingle: int, threshold: float):
         by_size = defaultdict(list)
         shared = defaultdict(list)
         texts = pa.array([text for _, text in items], pa.string())
@@ -87,12 +100,13 @@ class ItemIndex:
                     if length == min(shingle, words.counts[row]):
                         own = hashes[docs == row]
                         by_size[length, len(own)].append((items[part.first + row][0], own))
-                        shared[length].append((own, len(own)))
+                        shared[length].append(own)
         self.groups = {key: SameLength(*zip(*group)) for key, group in by_size.items()}
         self.shingles = {}
         for length, owns in shared.items():
-            hashes = np.concatenate([own for own, _ in owns])
-            sizes = np.concatenate([np.full(len(own), size) for own, size in owns])
+            filed = _rarest(owns, threshold)
+            hashes = np.concatenate(filed)
+            sizes = np.concatenate([np.full(len(some), len(own)) for some, own in zip(filed, owns)])
             order = np.lexsort([sizes, hashes])
             seen = np.zeros(1 << 20, bool)
             seen[hashes >> _U(44)] = True
@@ -155,7 +169,7 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold: f
     schema = "doc_id long, item_id long, similarity double, first_word long"
 
     def search(block: list[tuple[int, str | None]]) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex([(i, t) for i, t in block if i is not None], shingle))
+        index = spark.sparkContext.broadcast(ItemIndex([(i, t) for i, t in block if i is not None], shingle, threshold))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
