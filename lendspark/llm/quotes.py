@@ -18,15 +18,15 @@ _MARKS = "> \t"
 
 
 def _lines(text: Column) -> Column:
-    """For each line how deep it is quoted, the hash of its words, and the line itself if it is no quote."""
-    def parse(both: Column) -> Column:
-        marks = both.line.substr(F.lit(1), F.length(both.line) - F.length(both.bare))
-        level = F.length(F.translate(marks, " \t", ""))
-        return F.struct(level.alias("level"), _key(both.bare).alias("key"), both.line.alias("line"))
-
-    # Each step names its result once: expressions inside a transform are evaluated as often as they are written.
+    """For each line how deep it is quoted, the line itself, and the line without its quote signs."""
+    # Expressions inside a transform are evaluated as often as they are written, so each step names its result.
     split = F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(line.alias("line"), F.ltrim(line, F.lit(_MARKS)).alias("bare")))
-    return F.transform(F.transform(split, parse), lambda l: F.struct(l.level.alias("level"), l.key.alias("key"), F.when(l.level == 0, l.line).alias("line")))
+    marks = lambda l: l.line.substr(F.lit(1), F.length(l.line) - F.length(l.bare))
+    return F.transform(split, lambda l: F.struct(F.length(F.translate(marks(l), " \t", "")).alias("level"), l.line.alias("line"), l.bare.alias("bare")))
+
+
+def _keys(lines: Column) -> Column:
+    return F.transform(lines, lambda l: F.struct(l.level.alias("level"), _key(l.bare).alias("key")))
 
 
 def _key(line: Column) -> Column:
@@ -40,7 +40,7 @@ def replies(messages: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("pair", "key").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     own = F.when(F.col("level") == 0, F.col("id"))
     found = lines.withColumn("parent", F.max(own).over(earlier)).where("level > 0 and parent is not null")
-    votes = found.groupBy("id", "parent").agg(F.min("level").alias("level"), F.sum("count").alias("votes"))
+    votes = found.groupBy("id", "level", "parent").agg(F.sum("count").alias("votes"))
     return votes.groupBy("id").agg(F.max_by("parent", F.struct(-F.col("level"), "votes", "parent")).alias("parent"))
 
 
@@ -66,14 +66,24 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sender_col: s
     parties count as empty; of rows that repeat an id, one is taken.
     """
     party = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    # Of a quote only hashes travel on: mail that quotes all before it is many times larger than what it says.
+    lines = F.col("lines")
+    quoted = F.filter(lines, lambda l: (l.level > 0) & (l.bare != ""))
     read = messages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), party(sender_col).alias("sender"), party(recipient_col).alias("recipient"), _lines(F.col(text_col)).alias("lines"))
-    own = F.array_join(F.transform("lines", lambda l: l.line), "\n")
-    compact = F.struct("sender", "recipient", F.trim(F.regexp_replace(own, r"\s+$", "")).alias("text"),
-                       F.transform("lines", lambda l: F.struct(l.level.alias("level"), l.key.alias("key"))).alias("lines"))
-    parsed = saved(read.groupBy("id").agg(F.min(compact).alias("m")).select(
-        "id", "m.sender", F.xxhash64(F.least("m.sender", "m.recipient"), F.greatest("m.sender", "m.recipient")).alias("pair"),
-        "m.text", "m.lines"), "messages")
-    return parsed.select("id", "sender", "text").join(roots(replies(parsed)), "id", "left").select(
+    read = read.withColumn("nearest", F.coalesce(F.array_min(F.transform(quoted, lambda l: l.level)), F.lit(0)))
+    own = F.array_join(F.transform(F.filter(lines, lambda l: l.level == 0), lambda l: l.line), "\n")
+    near = _keys(F.filter(lines, lambda l: (l.level == 0) | (l.level == F.col("nearest"))))
+    message = [F.col("sender"), F.col("recipient"), F.trim(F.regexp_replace(own, r"\s+$", "")).alias("text"), near.alias("lines"),
+               F.exists(lines, lambda l: l.level > F.col("nearest")).alias("deeper")]
+    pair = F.xxhash64(F.least("m.sender", "m.recipient"), F.greatest("m.sender", "m.recipient")).alias("pair")
+
+    # Mail that quotes all before it is many times larger than what it says, so only the nearest quotes are looked up at first.
+    parsed = saved(read.groupBy("id").agg(F.min(F.struct(*message)).alias("m")).select("id", pair, "m.*"), "messages")
+    links = saved(replies(parsed), "links")
+    unknown = saved(parsed.where("deeper").join(links, "id", "left_anti").select("id"), "unknown")
+    if unknown.take(1):
+        rest = read.join(unknown, "id", "left_semi").groupBy("id").agg(F.min(F.struct(*message, _keys(quoted).alias("all"))).alias("m"))
+        said = parsed.select("id", "pair", F.filter("lines", lambda l: l.level == 0).alias("lines"))
+        links = links.unionAll(replies(said.unionAll(rest.select("id", pair, F.col("m.all")))))
+    return parsed.select("id", "sender", "text").join(roots(links), "id", "left").select(
         F.coalesce("root", "id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"), F.col("id").alias("message_id"), "sender", "text")

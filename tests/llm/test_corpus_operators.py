@@ -261,6 +261,13 @@ def test_replies_are_ordered_by_their_quotes(spark):
                      5: (1, 1, "On second thought, noon."), 6: (6, 0, "What lunch?"), 7: (7, 0, "")}
 
 
+def test_a_reply_to_a_lost_message_joins_the_one_before(spark):
+    """Made-up mail: the nearest quotes are known to nobody, or say nothing."""
+    rows = [(1, "ann", "bob", "Lunch at noon?"), (3, "ann", "bob", "Fine.\n> At one, then.\n>> Lunch at noon?"), (4, "bob", "ann", "Good.\n> ...\n> > Fine!")]
+    messages = spark.createDataFrame(rows, "message_id long, sender string, recipient string, text string")
+    assert {(r.message_id, r.conversation_id, r.turn) for r in quotes.conversations(messages).collect()} == {(1, 1, 0), (3, 1, 1), (4, 1, 2)}
+
+
 def operators(spark, docs):
     labels = docs.select("doc_id", F.lit(1).alias("grade"), F.lit("good").alias("domain"))
     items = docs.select(F.col("doc_id").alias("item_id"), F.substring("text", 1, 50).alias("text"))
