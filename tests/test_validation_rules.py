@@ -1,8 +1,11 @@
 """Every rule of the lending tables on rows that break it, and what is set aside. All rows are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lendspark.operators import validation
+from lendspark.operators import conform, validation
+from lendspark.sources.tables import read_table
 
 from .rows import table
 
@@ -45,3 +48,12 @@ def test_each_broken_rule_is_named_once_and_rows_are_set_aside(spark, tmp_path):
         aside, clean = (spark.read.parquet(str(tmp_path / part / name)) for part in ("quarantine", "clean"))
         assert {r[0] for r in aside.collect()} == {key for table, key, _ in BROKEN if table == name}
         assert aside.count() + clean.count() == given.count() and clean.columns == given.columns
+
+
+def test_an_income_with_more_digits_than_its_column_declares_stops_nothing(spark, tmp_path):
+    # Made-up incomes in cents; the first needs two digits more than its column has, which files don't rule out.
+    cents = b"".join(n.to_bytes(16, "little") for n in (12_000_000_000_000, 120_050))
+    incomes = pa.Array.from_buffers(pa.decimal128(12, 2), 2, [None, pa.py_buffer(cents)])
+    pq.write_table(pa.table({"customer_id": [1, 2], "annual_income": incomes}), tmp_path / "borrowers.parquet")
+    found = conform.conform_table(read_table(spark, str(tmp_path), "borrowers"), "borrowers").orderBy("customer_id").collect()
+    assert [r.monthly_income and str(r.monthly_income) for r in found] == [None, "100.04"]
