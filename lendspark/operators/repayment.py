@@ -23,6 +23,17 @@ from ..sources.schemas import LOAN_STATUSES
 
 AS_OF = dt.date(2025, 6, 30)
 BOOKED_STATUSES = ["Disbursed", "Active", "Closed", "Written-Off"]
+ROWS_PER_TASK = 250_000
+
+
+def spread_by_loan(repayments: DataFrame) -> DataFrame:
+    """Installments partitioned by ``loan_id``, about ``ROWS_PER_TASK`` to a partition.
+
+    Installments compress so well that partitions of a given size in bytes hold
+    millions of them, which sorts and windows then keep in memory unpacked.
+    """
+    least = repayments.sparkSession.sparkContext.defaultParallelism
+    return repayments.repartition(max(least, -(-repayments.count() // ROWS_PER_TASK)), "loan_id")
 
 
 def by_loan(repayments: DataFrame) -> DataFrame:
@@ -32,7 +43,7 @@ def by_loan(repayments: DataFrame) -> DataFrame:
     ``(loan_id, repayment_id)`` after the loan partitioning needs no
     further exchange.
     """
-    return repayments.repartition("loan_id").dropDuplicates(["loan_id", "repayment_id"])
+    return spread_by_loan(repayments).dropDuplicates(["loan_id", "repayment_id"])
 
 
 def behaviour_aggregates() -> list:
