@@ -27,3 +27,9 @@ def tasks(found) -> int:
 def test_settlement_is_dealt_out_by_rows(book):
     settled = repayment.settle_installments(book[1])
     assert tasks(settled) > 10 and settled.count() == 100
+
+
+def test_reconciliation_is_dealt_out_by_rows(book):
+    recorded = repayment.by_loan(book[1])
+    assert tasks(recorded) > 10
+    assert {(r.recorded, r.missing) for r in repayment.schedule_reconciliation(*book).collect()} == {(1, 11)}
