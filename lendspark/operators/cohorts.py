@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import canonical
 from ..sources.schemas import LOAN_STATUSES
-from .repayment import AS_OF, BOOKED_STATUSES
+from .repayment import AS_OF, BOOKED_STATUSES, spread_by_loan
 
 DAYS_TO_BAD = 90
 
@@ -65,7 +65,7 @@ def month_end_bands(repayments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     # The last month that has ended by as_of.
     newest = F.add_months(month(F.date_add(F.lit(as_of), 1)), -1)
     following = Window.partitionBy("loan_id").orderBy("due_date")
-    rows = repayments.select("loan_id", "due_date", "payment_date", F.lead("due_date").over(following).alias("next_due"))
+    rows = spread_by_loan(repayments.select("loan_id", "due_date", "payment_date")).select("loan_id", "due_date", "payment_date", F.lead("due_date").over(following).alias("next_due"))
     due = month(F.col("due_date"))
     open_to = F.when(F.col("payment_date").isNull(), newest).otherwise(F.add_months(month(F.col("payment_date")), -1))
     rows = rows.select("loan_id", "due_date", due.alias("from"), F.least(open_to, newest).alias("open_to"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.operators import repayment
+from lendspark.operators import cohorts, repayment
 
 from .rows import table
 
@@ -33,3 +33,8 @@ def test_reconciliation_is_dealt_out_by_rows(book):
     recorded = repayment.by_loan(book[1])
     assert tasks(recorded) > 10
     assert {(r.recorded, r.missing) for r in repayment.schedule_reconciliation(*book).collect()} == {(1, 11)}
+
+
+def test_month_ends_are_dealt_out_by_rows(book):
+    bands = cohorts.month_end_bands(book[1])
+    assert tasks(bands) > 10 and bands.count() == 100
