@@ -16,12 +16,14 @@ FORMAT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "ignoreLead
 BROKEN = "_broken_record"
 # No text field holds this: it only tells the parser's nulls from empty text.
 _NOTHING = "\x00"
+# A file is read by one task, so large tables are written as many files.
+RECORDS_PER_FILE = 250_000
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write the table as text files below ``path``, in place of earlier ones.  Every value is written with all of its digits."""
     text = table.select(*[F.col(f.name).cast("string").alias(f.name) for f in table.schema])
-    text.write.mode("overwrite").options(**FORMAT, nullValue="", emptyValue='""').csv(path)
+    text.write.mode("overwrite").options(**FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def _typed(name: str, kind: T.DataType) -> tuple[Column, Column]:

@@ -1,9 +1,13 @@
 """Large tables are dealt to tasks by their number of rows. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from lendspark.operators import cohorts, repayment
+from lendspark.sources import text_files
+from lendspark.sources.schemas import SCHEMAS
 
 from .rows import table
 
@@ -38,3 +42,12 @@ def test_reconciliation_is_dealt_out_by_rows(book):
 def test_month_ends_are_dealt_out_by_rows(book):
     bands = cohorts.month_end_bands(book[1])
     assert tasks(bands) > 10 and bands.count() == 100
+
+
+def test_text_of_a_large_table_lies_in_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "RECORDS_PER_FILE", 2)
+    loans = table(spark, "loan_applications", {}, [{"loan_id": i} for i in range(5)]).coalesce(1)
+    text_files.write_csv(loans, str(tmp_path / "loans"))
+    assert len(list(Path(tmp_path / "loans").glob("*.csv"))) == 3
+    back = text_files.read_csv(spark, str(tmp_path / "loans"), SCHEMAS["loan_applications"])
+    assert sorted(r.loan_id for r in back.where(F.col(text_files.BROKEN).isNull()).collect()) == [0, 1, 2, 3, 4]
