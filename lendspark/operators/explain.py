@@ -42,6 +42,20 @@ def display_name(c: Column) -> Column:
     return expr.otherwise(spaced(c))
 
 
+def label(name: str) -> str:
+    """``display_name`` of one name that is known beforehand, so that no row has to work it out."""
+    spaced = lambda x: x.replace("_", " ").title()
+    if name.endswith("_is_missing"):
+        return f"{spaced(name.removesuffix('_is_missing'))} (Missing)"
+    group = next((g for g in CATEGORY_GROUPS if name.startswith(f"{g}_")), None)
+    return f"{spaced(group)}: {name[len(group) + 1:]}" if group else spaced(name)
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out a single time, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def centred_contributions(borrowers: DataFrame, bureau: DataFrame, loans: DataFrame) -> DataFrame:
     """Wide rows: each scorecard term minus its mean over all scored loans, plus ``logit``."""
     terms = logit_contribution_terms(borrowers, bureau, loans).where(F.col("logit").isNotNull())
@@ -96,9 +110,9 @@ def importance_explanations(features: DataFrame, key: str, importances: dict[str
                       key=lambda kv: (-kv[1], kv[0]))
     total = sum(v for _, v in positive) or 1.0
     items = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(f).alias("feature"),
-                               F.col(f).cast("double").alias("value"),
+                               F.lit(label(f)).alias("display_name"), F.col(f).cast("double").alias("value"),
                                F.lit(round(100.0 * v / total, 2)).alias("importance_pct"))
                       for i, (f, v) in enumerate(positive)])
     return features.select(key, F.inline(items)).select(
-        key, "rank", "feature", display_name(F.col("feature")).alias("display_name"), "value",
-        "importance_pct", F.lit("risk_factor").alias("direction"))
+        key, "rank", "feature", "display_name", "value", "importance_pct",
+        F.lit("risk_factor").alias("direction"))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.operators import cohorts, repayment
+from lendspark.operators import cohorts, explain, repayment
 from lendspark.sources import text_files
 from lendspark.sources.schemas import SCHEMAS
 
@@ -51,3 +51,10 @@ def test_text_of_a_large_table_lies_in_many_files(spark, tmp_path, monkeypatch):
     assert len(list(Path(tmp_path / "loans").glob("*.csv"))) == 3
     back = text_files.read_csv(spark, str(tmp_path / "loans"), SCHEMAS["loan_applications"])
     assert sorted(r.loan_id for r in back.where(F.col(text_files.BROKEN).isNull()).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_labels_of_known_names_are_their_display_names(spark):
+    names = ["enquiries_last_6m", "credit_score_is_missing", "loan_type_Credit Card", "gender_Other", "overdue_30_count", "employment_type_Self-Employed",
+             "enquiries_last_6m_is_missing", "loan_type_diversity"]
+    shown = spark.createDataFrame([(n,) for n in names], "name string").select("name", explain.display_name(F.col("name")).alias("shown"))
+    assert {r.name: r.shown for r in shown.collect()} == {n: explain.label(n) for n in names}
