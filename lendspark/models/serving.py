@@ -22,7 +22,7 @@ from ..functions.numeric import emi as emi_expr
 from ..functions.numeric import ln_at_least_one
 from ..functions.text import canonical
 from ..operators.decisions import _band_struct
-from ..operators.explain import display_name
+from ..operators.explain import label, once
 from ..operators.features import TRAINING_FEATURES
 from ..sources.schemas import (EDUCATION_LEVELS, EMPLOYMENT_TYPES, GENDERS, LOAN_TYPES, MARITAL_STATUSES,
                                REQUEST_EDUCATION_LEVELS)
@@ -169,25 +169,26 @@ def feature_contributions(model: PipelineModel) -> tuple[Column, float]:
     classifier, names = model.stages[-1], prep.matrix_columns(model)
     if not hasattr(classifier, "coefficients"):
         return trees.contributions(classifier, names, prep.FEATURES_VECTOR)
-    values = vector_to_array(F.col(prep.FEATURES_VECTOR))
-    return F.array(*[F.lit(float(c)) * values[i] for i, c in enumerate(classifier.coefficients.toArray())]), float(classifier.intercept)
+    coefficients = F.array(*[F.lit(float(c)) for c in classifier.coefficients.toArray()])
+    return F.zip_with(vector_to_array(F.col(prep.FEATURES_VECTOR)), coefficients, lambda value, c: c * value), float(classifier.intercept)
 
 
 def _reason_codes(names: list[str], contributions: Column, n: int) -> Column:
     """The ``n`` largest contributions to a row's log-odds."""
-    items = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(nm).alias("feature"), contributions[i].alias("c"))
-                      for i, nm in enumerate(names)])
-    m = F.array_max(F.transform(items, lambda x: F.abs(x["c"])))
-    kept = F.filter(items, lambda x: F.abs(x["c"]) > 0.001)
-    shaped = F.transform(kept, lambda x: F.struct(
-        x["pos"].alias("pos"), x["feature"].alias("feature"), display_name(x["feature"]).alias("display_name"),
-        F.round(x["c"], 6).alias("shap_value"),
-        F.when(x["c"] > 0, "increases_risk").otherwise("decreases_risk").alias("direction"),
-        F.when(m > 0, F.round(100.0 * F.sqrt(F.abs(x["c"]) / m), 2)).otherwise(F.lit(0.0)).alias("impact_pct")))
-    ordered = F.array_sort(shaped, lambda a, b: F.when(F.abs(a["shap_value"]) > F.abs(b["shap_value"]), -1)
-                           .when(F.abs(a["shap_value"]) < F.abs(b["shap_value"]), 1)
-                           .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
-    return F.transform(F.slice(ordered, 1, n), lambda x: x.dropFields("pos"))
+    features, labels = (F.array(*[F.lit(x) for x in texts]) for texts in (names, [label(name) for name in names]))
+
+    def largest(given: Column, most: Column) -> Column:
+        items = F.transform(given, lambda c, i: F.struct(i.alias("pos"), c.alias("c"), F.round(c, 6).alias("shap_value")))
+        ordered = F.array_sort(F.filter(items, lambda x: F.abs(x["c"]) > 0.001),
+                               lambda a, b: F.when(F.abs(a["shap_value"]) > F.abs(b["shap_value"]), -1)
+                               .when(F.abs(a["shap_value"]) < F.abs(b["shap_value"]), 1)
+                               .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
+        return F.transform(F.slice(ordered, 1, n), lambda x: F.struct(
+            features[x["pos"]].alias("feature"), labels[x["pos"]].alias("display_name"), x["shap_value"].alias("shap_value"),
+            F.when(x["c"] > 0, "increases_risk").otherwise("decreases_risk").alias("direction"),
+            F.when(most > 0, F.round(100.0 * F.sqrt(F.abs(x["c"]) / most), 2)).otherwise(F.lit(0.0)).alias("impact_pct")))
+
+    return once(contributions, lambda given: once(F.array_max(F.transform(given, lambda c: F.abs(c))), lambda most: largest(given, most)))
 
 
 def score_requests_frame(valid: DataFrame, model: PipelineModel, threshold: float = 0.5,

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark.models import training
 from lendspark.operators import cohorts, explain, repayment
 from lendspark.sources import text_files
 from lendspark.sources.schemas import SCHEMAS
@@ -58,3 +59,11 @@ def test_labels_of_known_names_are_their_display_names(spark):
              "enquiries_last_6m_is_missing", "loan_type_diversity"]
     shown = spark.createDataFrame([(n,) for n in names], "name string").select("name", explain.display_name(F.col("name")).alias("shown"))
     assert {r.name: r.shown for r in shown.collect()} == {n: explain.label(n) for n in names}
+
+
+def test_a_fit_that_runs_alone_gets_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_CORE", 5)
+    matrix = spark.range(100).withColumnRenamed("id", "loan_id").coalesce(1)
+    sized = training.sized_for_fitting(matrix, alone=True)
+    assert sized.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and sized.count() == 100
+    sized.unpersist()
