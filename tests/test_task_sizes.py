@@ -1,5 +1,6 @@
 """Large tables are dealt to tasks by their number of rows. All rows are made up for the tests."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendspark.models import training
 from lendspark.operators import cohorts, explain, repayment
+from lendspark.plans import modelling
 from lendspark.sources import text_files
 from lendspark.sources.schemas import SCHEMAS
 
@@ -67,3 +69,16 @@ def test_a_fit_that_runs_alone_gets_all_cores(spark, monkeypatch):
     sized = training.sized_for_fitting(matrix, alone=True)
     assert sized.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and sized.count() == 100
     sized.unpersist()
+
+
+def test_models_of_all_families_are_fitted_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(len(training.FAMILIES), timeout=30)
+
+    def latest(spark, folder, family):
+        together.wait()
+        return None, [("age", 3.0), ("annual_income", 1.0)]
+
+    monkeypatch.setattr(modelling, "latest_model", latest)
+    found = modelling.feature_importance(spark, "unused").collect()
+    assert {(r.model, r.feature, r.importance_normalized, r.rank) for r in found} == {
+        (family, *rest) for family in training.FAMILIES for rest in (("age", 0.75, 1), ("annual_income", 0.25, 2))}
