@@ -45,3 +45,11 @@ def test_areas_count_every_pair_and_ties_half(matrix):
     scored = blocks.held_out_scores({f: at for f in range(3)}, prep.LABEL)
     assert scored.count() == 600 and scored.where(F.col("probability").between(0, 1)).count() == 600
     blocks.unpersist()
+
+
+def test_passes_over_the_loans_do_not_plan_their_features_again(matrix):
+    made = matrix.join(matrix.groupBy("fold").count(), "fold")
+    blocks = LoanBlocks(made, prep.LABEL, prep.FEATURES_VECTOR)
+    plan = blocks.frame._jdf.queryExecution().toString()
+    blocks.unpersist()
+    assert "Join" not in plan and "Aggregate" not in plan
