@@ -247,11 +247,14 @@ def schedule_reconciliation(loans: DataFrame, repayments: DataFrame, as_of: dt.d
     n = F.col("installment_number")
     in_range = (n >= 1) & (n <= F.col("expected"))
     mismatch = F.abs(F.col("amount_due").cast("double") - F.col("_emi")) > 0.01 + 1e-9
-    agg = joined.groupBy("loan_id", "expected", "_emi").agg(
-        F.count_distinct(n).alias("recorded"),
-        F.count_distinct(F.when(in_range, n)).alias("_recorded_in_range"),
-        F.count_distinct(F.when(n.isNotNull() & ~in_range, n)).alias("unexpected"),
-        F.count_if(n.isNotNull() & mismatch).alias("_mismatches"))
+    # By number first: several distinct counts at once would copy the installments and shuffle them again.
+    loan = ("loan_id", "expected", "_emi")
+    numbers = joined.groupBy(*loan, "installment_number").agg(F.count_if(n.isNotNull() & mismatch).alias("_mismatches"))
+    agg = numbers.groupBy(*loan).agg(
+        F.count(n).alias("recorded"),
+        F.count_if(in_range).alias("_recorded_in_range"),
+        F.count_if(n.isNotNull() & ~in_range).alias("unexpected"),
+        F.sum("_mismatches").alias("_mismatches"))
     return agg.select(
         "loan_id", "expected", F.col("recorded").cast("bigint").alias("recorded"),
         (F.col("expected") - F.col("_recorded_in_range")).cast("bigint").alias("missing"),

@@ -42,6 +42,14 @@ def test_reconciliation_is_dealt_out_by_rows(book):
     assert {(r.recorded, r.missing) for r in repayment.schedule_reconciliation(*book).collect()} == {(1, 11)}
 
 
+def test_reconciliation_copies_no_installments_to_count_them(book):
+    again = book[1].withColumn("repayment_id", F.col("repayment_id") + 1000).withColumn("amount_due", F.lit(7).cast("decimal(12,2)"))
+    later = book[1].withColumn("repayment_id", F.col("repayment_id") + 2000).withColumn("installment_number", F.lit(40))
+    found = repayment.schedule_reconciliation(book[0], book[1].unionByName(again).unionByName(later))
+    assert "Expand" not in found._jdf.queryExecution().toString()
+    assert {tuple(r)[1:] for r in found.collect()} == {(12, 2, 11, 1, 1)}
+
+
 def test_month_ends_are_dealt_out_by_rows(book):
     bands = cohorts.month_end_bands(book[1])
     assert tasks(bands) > 10 and bands.count() == 100
