@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -53,3 +54,14 @@ def test_passes_over_the_loans_do_not_plan_their_features_again(matrix):
     plan = blocks.frame._jdf.queryExecution().toString()
     blocks.unpersist()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_scores_out_of_fold_come_from_the_fits_of_the_search(matrix, monkeypatch):
+    rows, folds = matrix.drop("fold"), matrix.select("loan_id", "fold")
+    candidates, best = tr.random_search_cv("logistic", rows, folds, 3, seed=1, together=True)
+    trained = tr.TrainedFamily("logistic", best, PipelineModel(stages=[None]), candidates, 0.0, 0.0)
+    again = tr.TrainedFamily("logistic", best, trained.model, [], 0.0, 0.0)
+    wanted = {r.loan_id: r.probability for r in tr.out_of_fold_scores(again, rows, folds).collect()}
+    monkeypatch.setattr(LoanBlocks, "fit", None)  # no fit beside those of the search
+    found = {r.loan_id: r.probability for r in tr.out_of_fold_scores(trained, rows, folds).collect()}
+    assert found == pytest.approx(wanted, abs=1e-9) and len(found) == 600
