@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -223,7 +224,49 @@ def test_shuffled_letters_have_higher_perplexity(spark, words):
 
 def test_next_letters_have_chances_that_add_up(spark):
     model = perplexity.train(frame(spark, ["the cat sat on the mat. " * 9, "a hat and a bat"]))
-    assert np.allclose(np.exp(model.astype(np.float64)).reshape(-1, 64).sum(axis=1), 1, atol=0.01)
+    contexts = model.where(F.col("order") == perplexity.ORDER).select("context").union(spark.range(0, 64 ** (perplexity.ORDER - 1), 83).toDF("context")).distinct()
+    grams = contexts.select(F.explode(F.sequence(F.col("context") * 64, F.col("context") * 64 + 63)).alias("gram"))
+    sums = [r.total for r in perplexity.chances(grams, model).groupBy(F.shiftright("gram", 6)).agg(F.sum("chance").alias("total")).collect()]
+    assert len(sums) > 3000 and np.allclose(sums, 1, atol=1e-9)
+
+
+def plain_perplexity(trusted, text):
+    """The same model with dictionaries, for small texts."""
+    def grams(t):
+        symbols = [0] * (perplexity.ORDER - 1) + [int(perplexity.SYMBOLS[b]) for b in t.encode()]
+        return [tuple(symbols[i:i + perplexity.ORDER]) for i in range(len(t.encode()))]
+
+    counts = Counter(g for t in trusted for g in grams(t))
+    levels = {}
+    for order in range(perplexity.ORDER, 0, -1):
+        n = [sum(c == i for c in counts.values()) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1]) if min(n) else 0
+        off = [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) for i in range(3)] if min(n) else [0.5, 0.75, 0.9]
+        total, taken = Counter(), Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            taken[g[:-1]] += off[min(c, 3) - 1]
+        levels[order] = {g: c - off[min(c, 3) - 1] for g, c in counts.items()}, total, taken
+        counts = Counter(g[1:] for g in counts)
+
+    def chance(g):
+        if not g:
+            return 1 / 64
+        own, total, taken = levels[len(g)]
+        lower = chance(g[1:])
+        return (own.get(g, 0) + taken[g[:-1]] * lower) / total[g[:-1]] if total[g[:-1]] else lower
+
+    return np.exp(-np.mean([np.log(chance(g)) for g in grams(text)]))
+
+
+def test_perplexity_comes_from_joins_with_the_counts(spark, words):
+    draw = random.Random(12)
+    texts = [prose(draw, words, 40) for _ in range(30)] + ["Zürich, 1999!\n", "x", "QX!! " * 9]
+    docs = frame(spark, texts)
+    model = perplexity.train(docs.where("doc_id < 20"))
+    assert model.where(F.col("order") == perplexity.ORDER).count() == model.where(F.col("order") == perplexity.ORDER).select("context").distinct().count()
+    found = {r.id: r.perplexity for r in perplexity.with_perplexity(docs, model).collect()}
+    assert found == pytest.approx({i: plain_perplexity(texts[:20], t) for i, t in enumerate(texts)}, rel=1e-6)
 
 
 def test_common_lines_are_a_longest_common_subsequence():
